@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from autobattle.operators.boards import (
     dedup_boards,
@@ -14,7 +15,7 @@ from autobattle.operators.boards import (
     least_board_per_key,
     unit_avg_placement,
 )
-from autobattle.operators.documents import parse_documents
+from autobattle.operators.documents import parse_documents, valid_documents
 from autobattle.sources.tables import read_table
 
 
@@ -57,3 +58,43 @@ def landed_unique_boards(spark: SparkSession, tables_dir: str, carry: Sequence[s
 
 def landed_unit_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unit_avg_placement(explode_units(landed_unique_boards(spark, tables_dir)))
+
+
+def distinct_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each (match_id, puuid) participant of valid landed documents once.
+
+    When a match was landed more than once, the latest landing wins.
+    Columns: match_id, puuid, fetched_at, region, game_datetime, placement,
+    level, n_units, units.
+    """
+    docs = valid_documents(parsed_match_documents(spark, tables_dir))
+    rows = docs.select(
+        "fetched_at",
+        "region",
+        F.col("doc.match_id").alias("match_id"),
+        F.col("doc.game_datetime").alias("game_datetime"),
+        F.explode("doc.participants").alias("p"),
+    ).select(
+        "match_id",
+        F.col("p.puuid").alias("puuid"),
+        F.struct(
+            "fetched_at",
+            "region",
+            "game_datetime",
+            F.col("p.placement").alias("placement"),
+            F.col("p.level").alias("level"),
+            F.col("p.units").alias("units"),
+        ).alias("landing"),
+    )
+    latest = rows.groupBy("match_id", "puuid").agg(F.max("landing").alias("l"))
+    return latest.select(
+        "match_id",
+        "puuid",
+        "l.fetched_at",
+        "l.region",
+        "l.game_datetime",
+        "l.placement",
+        "l.level",
+        F.size("l.units").alias("n_units"),
+        "l.units",
+    )

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autobattle.operators.documents import valid_documents
 from autobattle.operators.regression import fit_line
-from autobattle.plans.common import parsed_match_documents
+from autobattle.plans.common import distinct_participants
 from autobattle.sources.point_files import scan_xy_pairs as read_points
 from autobattle.sources.tables import read_table
 
@@ -34,46 +33,6 @@ def ols_intercept(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_xy_line(spark, tables_dir).select("intercept")
 
 
-def distinct_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each (match_id, puuid) participant of valid landed documents once.
-
-    When a match was landed more than once, the latest landing wins.
-    Columns: match_id, puuid, fetched_at, region, game_datetime, placement,
-    level, n_units, units.
-    """
-    docs = valid_documents(parsed_match_documents(spark, tables_dir))
-    rows = docs.select(
-        "fetched_at",
-        "region",
-        F.col("doc.match_id").alias("match_id"),
-        F.col("doc.game_datetime").alias("game_datetime"),
-        F.explode("doc.participants").alias("p"),
-    ).select(
-        "match_id",
-        F.col("p.puuid").alias("puuid"),
-        F.struct(
-            "fetched_at",
-            "region",
-            "game_datetime",
-            F.col("p.placement").alias("placement"),
-            F.col("p.level").alias("level"),
-            F.col("p.units").alias("units"),
-        ).alias("landing"),
-    )
-    latest = rows.groupBy("match_id", "puuid").agg(F.max("landing").alias("l"))
-    return latest.select(
-        "match_id",
-        "puuid",
-        "l.fetched_at",
-        "l.region",
-        "l.game_datetime",
-        "l.placement",
-        "l.level",
-        F.size("l.units").alias("n_units"),
-        "l.units",
-    )
-
-
 def fit_placement_on_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Placement fitted as a straight line of player level."""
     parts = distinct_participants(spark, tables_dir).where(F.col("level").isNotNull())
