@@ -58,10 +58,10 @@ def read_history_text(spark: SparkSession, path_glob: str) -> DataFrame:
     (a history file holds at most a page of documents), which makes line
     numbers exact without any ordering across tasks.
     """
-    raw = spark.read.option("wholetext", "true").text(path_glob).select(
+    raw = spark.read.text(path_glob, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("crawled_at"),
-        F.split(F.regexp_replace("value", r"\n$", ""), "\n").alias("lines"),
+        F.split(F.regexp_replace("value", r"\n\z", ""), "\n").alias("lines"),
     )
     return raw.select("file_name", "crawled_at", F.posexplode("lines").alias("pos", "value")).select(
         "file_name", "crawled_at", (F.col("pos") + 1).cast("int").alias("line_no"), "value"

@@ -37,12 +37,12 @@ def read_partitioned_lines(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole, so line numbers are exact positions in the file.
     Partition values keep their text form except integer-looking ones.
     """
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     parts = [c for c in files.columns if c != "value"]
     lines = files.select(
         *parts,
         F.col("_metadata.file_path").alias("_file"),
-        F.split(F.regexp_replace("value", r"\n$", ""), "\n").alias("_lines"),
+        F.split(F.regexp_replace("value", r"\n\z", ""), "\n").alias("_lines"),
         (F.length("value") == 0).alias("_empty_file"),
     )
     # An empty file holds no lines at all.
