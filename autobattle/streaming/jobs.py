@@ -181,14 +181,19 @@ def document_store(spark: SparkSession, out: str) -> TableStore:
 
 
 def start_document_dedup(documents: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Emit each (region, match_id) once, with its earliest non-NULL landing."""
+    """Emit each (region, match_id) once, with its earliest non-NULL landing.
+
+    Each micro-batch appends only keys never emitted before (plus, for a
+    landing older than the one emitted, a correction), so the output grows
+    with the number of distinct documents, not with landings.
+    """
     firsts = (
         documents.where(F.col("value").isNotNull())
         .select("region", "match_id", "fetched_at", "value")
         .groupBy("region", "match_id")
         .applyInPandasWithState(
             state_functions.first_landing, DOCUMENT_SCHEMA.replace("match_id string, region string", "region string, match_id string"),
-            "seen boolean", "append", GroupStateTimeout.NoTimeout,
+            "emitted_at timestamp", "append", GroupStateTimeout.NoTimeout,
         )
     )
     store = document_store(documents.sparkSession, out)
@@ -201,7 +206,10 @@ def start_document_dedup(documents: DataFrame, out: str, checkpoint: str, availa
 
 
 def emitted_documents(spark: SparkSession, out: str) -> DataFrame:
-    return document_store(spark, out).read("documents").select("region", "match_id", "fetched_at", "value")
+    """One row per key: the earliest emitted landing (corrections included)."""
+    emitted = document_store(spark, out).read("documents")
+    first = emitted.groupBy("region", "match_id").agg(F.min(F.struct("fetched_at", "value")).alias("f"))
+    return first.select("region", "match_id", "f.fetched_at", "f.value")
 
 
 # --- hourly counts ----------------------------------------------------------------------

@@ -47,9 +47,13 @@ def least_board(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[p
 
 
 def first_landing(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit the earliest landing of a document key the first time the key is seen."""
-    if state.exists:
-        return
+    """Emit a document key's earliest landing when the key is first seen.
+
+    The state keeps the fetch time emitted.  Landings normally arrive in
+    fetch order, so later ones emit nothing; should an earlier landing
+    arrive late, it is emitted once as a correction and readers take the
+    earliest emitted row per key.
+    """
     best = None
     for pdf in frames:
         if len(pdf) == 0:
@@ -59,7 +63,10 @@ def first_landing(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator
             best = row
     if best is None:
         return
-    state.update((True,))
+    at = pd.Timestamp(best["fetched_at"])
+    if state.exists and pd.Timestamp(state.get[0]) <= at:
+        return
+    state.update((at.to_pydatetime(),))
     yield pd.DataFrame(
         {"region": [key[0]], "match_id": [key[1]], "fetched_at": [best["fetched_at"]], "value": [best["value"]]}
     )
