@@ -106,3 +106,128 @@ def missing_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return players.missing_documents(
         read_table(spark, tables_dir, "match_lists"), read_table(spark, tables_dir, "match_documents")
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# landed tables registered as views under their own names.
+
+LADDER_POSITIONS_SQL = """
+SELECT snapshot_id, region, fetched_at, CAST(pos AS INTEGER) AS position,
+       e.summonerId AS summoner_id, e.leaguePoints AS league_points
+FROM (SELECT snapshot_id, region, fetched_at, UNNEST(entries) AS e,
+             generate_subscripts(entries, 1) AS pos
+      FROM ladder_snapshots)
+"""
+
+RESUMED_POSITIONS_SQL = """
+SELECT snapshot_id, region, CAST(pos AS INTEGER) AS position, e.summonerId AS summoner_id
+FROM (SELECT snapshot_id, region, UNNEST(entries) AS e, generate_subscripts(entries, 1) AS pos
+      FROM ladder_snapshots)
+WHERE pos >= 138
+"""
+
+RESOLVED_PLAYER_IDS_SQL = """
+WITH pos AS (
+  SELECT snapshot_id, region, CAST(p AS INTEGER) AS position, e.summonerId AS summoner_id
+  FROM (SELECT snapshot_id, region, UNNEST(entries) AS e, generate_subscripts(entries, 1) AS p
+        FROM ladder_snapshots)
+), ids AS (SELECT DISTINCT region, summoner_id, puuid FROM summoners)
+SELECT pos.snapshot_id, pos.region, pos.position, pos.summoner_id, ids.puuid
+FROM pos JOIN ids ON pos.region = ids.region AND pos.summoner_id = ids.summoner_id
+"""
+
+UNRESOLVED_ENTRIES_SQL = """
+WITH pos AS (
+  SELECT snapshot_id, region, CAST(p AS INTEGER) AS position, e.summonerId AS summoner_id
+  FROM (SELECT snapshot_id, region, UNNEST(entries) AS e, generate_subscripts(entries, 1) AS p
+        FROM ladder_snapshots)
+)
+SELECT * FROM pos
+WHERE NOT EXISTS (SELECT 1 FROM summoners s
+                  WHERE s.region = pos.region AND s.summoner_id = pos.summoner_id)
+"""
+
+LADDER_MOVEMENT_SQL = """
+WITH snaps AS (
+  SELECT snapshot_id, region, fetched_at,
+         LAG(snapshot_id) OVER (PARTITION BY region ORDER BY fetched_at, snapshot_id) AS prev_id,
+         LAG(fetched_at) OVER (PARTITION BY region ORDER BY fetched_at, snapshot_id) AS prev_at
+  FROM ladder_snapshots
+), pos AS (
+  SELECT snapshot_id, region, CAST(p AS INTEGER) AS position, e.summonerId AS summoner_id,
+         e.leaguePoints AS league_points
+  FROM (SELECT snapshot_id, region, UNNEST(entries) AS e, generate_subscripts(entries, 1) AS p
+        FROM ladder_snapshots)
+), first_pos AS (
+  SELECT snapshot_id, summoner_id, arg_min(position, position) AS position,
+         arg_min(league_points, position) AS league_points
+  FROM pos GROUP BY snapshot_id, summoner_id
+)
+SELECT pos.snapshot_id, pos.region, pos.position, pos.summoner_id,
+       f.position AS prev_position, f.league_points AS prev_points,
+       f.position - pos.position AS position_change,
+       pos.league_points - f.league_points AS points_change
+FROM pos
+JOIN snaps ON snaps.snapshot_id = pos.snapshot_id
+LEFT JOIN first_pos f
+  ON snaps.prev_at < snaps.fetched_at AND f.snapshot_id = snaps.prev_id AND f.summoner_id = pos.summoner_id
+"""
+
+RECENT_MATCHES_SQL = """
+SELECT region, puuid, match_id, match_seq, CAST(rank AS INTEGER) AS rank
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY region, puuid ORDER BY match_seq DESC, match_id) AS rank
+      FROM (SELECT DISTINCT region, puuid, match_id, match_seq FROM match_lists))
+WHERE rank <= 25
+"""
+
+ATTACHED_DOCUMENTS_SQL = """
+WITH latest AS (
+  SELECT region, match_id, arg_max(value, fetched_at) AS value
+  FROM match_documents WHERE value IS NOT NULL GROUP BY region, match_id
+)
+SELECT p.region, p.puuid, p.match_id, latest.value
+FROM (SELECT DISTINCT region, puuid, match_id FROM match_lists) p
+JOIN latest ON latest.region = p.region AND latest.match_id = p.match_id
+"""
+
+HISTORY_DEPTH_SQL = """
+SELECT region, puuid, COUNT(DISTINCT match_id) AS matches, COUNT(*) AS listings,
+       COUNT(DISTINCT fetched_at) AS fetches, MAX(match_seq) AS newest_seq, MIN(match_seq) AS oldest_seq,
+       MAX(fetched_at) AS last_fetched_at
+FROM match_lists GROUP BY region, puuid
+"""
+
+MISSING_DOCUMENTS_SQL = """
+SELECT region, match_id, COUNT(*) AS listings, COUNT(DISTINCT puuid) AS players, MIN(fetched_at) AS first_listed
+FROM match_lists l
+WHERE NOT EXISTS (SELECT 1 FROM match_documents d
+                  WHERE d.region = l.region AND d.match_id = l.match_id AND d.value IS NOT NULL)
+GROUP BY region, match_id
+"""
+
+PLAYER_NAME_LOOKUPS_SQL = """
+WITH current_names AS (
+  SELECT region, puuid, arg_max(name, fetched_at) AS name
+  FROM summoners WHERE name IS NOT NULL GROUP BY region, puuid
+), requests AS (
+  SELECT region, name, COUNT(*) AS requests FROM name_lookups GROUP BY region, name
+)
+SELECT r.region, r.name, c.puuid, c.puuid IS NOT NULL AS found, r.requests
+FROM requests r LEFT JOIN current_names c ON c.region = r.region AND c.name = r.name
+"""
+
+NAME_RUNS_SQL = """
+WITH named AS (
+  SELECT region, puuid, name, fetched_at,
+         CASE WHEN LAG(name) OVER (PARTITION BY region, puuid ORDER BY fetched_at) IS NOT DISTINCT FROM name
+              THEN 0 ELSE 1 END AS new_run
+  FROM summoners WHERE name IS NOT NULL
+), runs AS (
+  SELECT *, SUM(new_run) OVER (PARTITION BY region, puuid ORDER BY fetched_at
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM named
+)
+SELECT region, puuid, MIN(name) AS name, MIN(fetched_at) AS first_seen, MAX(fetched_at) AS last_seen,
+       COUNT(*) AS fetches
+FROM runs GROUP BY region, puuid, run
+"""

@@ -105,3 +105,22 @@ def backtest_predictions(spark: SparkSession, tables_dir: str, cutoff: str = BAC
         F.avg(F.abs(F.col("predicted_placement") - F.col("placement"))).alias("mae"),
     )
 
+
+
+# Reference SQL (DuckDB dialect) for reading user boards.
+USER_BOARD_SLOTS_SQL = r"""
+WITH f AS (SELECT file_name, line_no, string_split(line, ', ') AS parts FROM user_boards),
+t AS (
+  SELECT file_name, line_no, parts[1] AS name,
+         CASE WHEN len(parts) >= 2 THEN trim(parts[2], ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) END AS ts
+  FROM f
+),
+v AS (
+  SELECT file_name, line_no, name,
+         CASE WHEN regexp_full_match(ts, '[+-]?[0-9]+') THEN TRY_CAST(ts AS INTEGER) END AS tier
+  FROM t
+)
+SELECT file_name AS board_id, line_no, CASE WHEN tier IS NOT NULL THEN name END AS character, tier,
+       tier IS NOT NULL AS valid
+FROM v
+"""

@@ -60,3 +60,50 @@ def player_avg_placement(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.timestamp_millis(F.min("game_datetime")).alias("first_game"),
         F.timestamp_millis(F.max("game_datetime")).alias("last_game"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the point-file jobs, over the landed
+# tables registered as views under their own names.
+
+_POINTS_CTE = r"""
+WITH f AS (SELECT file_name, line_no, string_split(line, ', ') AS parts FROM point_lines),
+t AS (
+  SELECT file_name, line_no,
+         CASE WHEN len(parts) >= 2 THEN trim(parts[1], ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) END AS xs,
+         CASE WHEN len(parts) >= 2 THEN trim(parts[2], ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) END AS ys
+  FROM f
+),
+v AS (
+  SELECT file_name, line_no,
+         CASE WHEN regexp_full_match(xs, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(xs AS DOUBLE) END AS x,
+         CASE WHEN regexp_full_match(ys, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(ys AS DOUBLE) END AS y
+  FROM t
+),
+points AS (
+  SELECT file_name, line_no,
+         CASE WHEN isfinite(x) AND isfinite(y) THEN x END AS x,
+         CASE WHEN isfinite(x) AND isfinite(y) THEN y END AS y,
+         COALESCE(isfinite(x) AND isfinite(y), false) AS valid
+  FROM v
+)
+"""
+
+XY_PAIRS_SQL = _POINTS_CTE + "SELECT file_name, line_no, x, y, valid FROM points"
+
+XY_LINE_FIT_SQL = _POINTS_CTE + """
+SELECT CAST(regr_count(y, x) AS BIGINT) AS n, regr_avgx(y, x) AS x_bar, regr_avgy(y, x) AS y_bar,
+       CASE WHEN var_pop(x) > 0 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept
+FROM points WHERE valid
+"""
+
+XY_MEANS_SQL = _POINTS_CTE + """
+SELECT CAST(regr_count(y, x) AS BIGINT) AS n, regr_avgx(y, x) AS x_bar, regr_avgy(y, x) AS y_bar
+FROM points WHERE valid
+"""
+
+XY_SLOPE_SQL = _POINTS_CTE + "SELECT CASE WHEN var_pop(x) > 0 THEN regr_slope(y, x) END AS slope FROM points WHERE valid"
+
+XY_INTERCEPT_SQL = _POINTS_CTE + (
+    "SELECT CASE WHEN var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept FROM points WHERE valid"
+)

@@ -191,3 +191,23 @@ def incremental_unit_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unit statistics maintained batch by batch as history files arrive."""
     lines = read_table(spark, tables_dir, "history_lines")
     return incremental_unit_stats_into(spark, lines, new_work_path(spark, "incremental-unit-stats"))
+
+
+# Reference SQL (DuckDB dialect) for the final state of the keyed stores.
+CURRENT_DOCUMENTS_SQL = """
+SELECT region, match_id, MAX(fetched_at) AS fetched_at, MIN(fetched_at) AS first_fetched_at,
+       arg_max(value, fetched_at) AS value, COUNT(*) AS landings
+FROM match_documents WHERE value IS NOT NULL
+GROUP BY region, match_id
+"""
+
+CURRENT_PLAYERS_SQL = """
+SELECT region, puuid,
+       arg_max(summoner_id, fetched_at) AS summoner_id,
+       arg_max(name, fetched_at) FILTER (WHERE name IS NOT NULL) AS name,
+       arg_max(summoner_level, fetched_at) AS summoner_level,
+       arg_max(revision_date, fetched_at) AS revision_date,
+       MAX(fetched_at) AS fetched_at,
+       COUNT(*) AS fetches
+FROM summoners GROUP BY region, puuid
+"""
