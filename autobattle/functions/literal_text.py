@@ -53,16 +53,15 @@ def python_literal_to_json(text: Column) -> Column:
     Single quotes are left in place (the reader is told to allow them), so
     string contents are never re-encoded.  NULL stays NULL.
     """
+    # A pass runs only when its word occurs in the original text (the passes
+    # never create one).  Testing the original column, not the previous
+    # pass, keeps every pass evaluated at most once per row.
     out = text
     for word, literal in PYTHON_CONSTANTS:
-        out = F.when(
-            F.instr(out, word) > 0,
-            F.regexp_replace(out, F.lit(_bare_word_pattern(word)), F.lit("$1" + literal)),
-        ).otherwise(out)
-    return F.when(
-        F.instr(out, "\\x") > 0,
-        F.regexp_replace(out, F.lit(_HEX_ESCAPE), F.lit(r"$1\\u00")),
-    ).otherwise(out)
+        rewritten = F.regexp_replace(out, F.lit(_bare_word_pattern(word)), F.lit("$1" + literal))
+        out = F.when(F.instr(text, word) > 0, rewritten).otherwise(out)
+    unescaped = F.regexp_replace(out, F.lit(_HEX_ESCAPE), F.lit(r"$1\\u00"))
+    return F.when(F.instr(text, "\\x") > 0, unescaped).otherwise(out)
 
 
 def is_blank(text: Column) -> Column:

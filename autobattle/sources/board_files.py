@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from autobattle.functions.barrier import evaluate_once
 from autobattle.functions.parsing import strict_int
 from autobattle.functions.units import has_character_name
 
@@ -28,11 +29,11 @@ def parse_board_line(lines: DataFrame, line_col: str = "line") -> DataFrame:
     one).  A line whose placement is missing or not an integer gets an
     ``error`` and NULL fields.
     """
-    bare = F.regexp_replace(strip_board_punctuation(F.col(line_col)), r"(, )+$", "")
+    bare = F.regexp_replace(strip_board_punctuation(F.col(line_col)), r"(, )+\z", "")
     parts = F.split(bare, FIELD_SEPARATOR)
-    placement = strict_int(F.get(parts, 1))
     others = [c for c in lines.columns if c != line_col]
-    return lines.select(*others, parts.alias("_parts"), placement.alias("_placement")).select(
+    split = evaluate_once(lines.select(*others, parts.alias("_parts")), _placement=strict_int(F.get(F.col("_parts"), 1)))
+    return split.select(
         *others,
         F.when(F.col("_placement").isNotNull(), F.get("_parts", 0)).alias("match_id"),
         F.col("_placement").alias("placement"),
@@ -66,9 +67,12 @@ def parse_unit_tokens(parsed_lines: DataFrame) -> DataFrame:
     NULL and ``has_error`` true.  Token order and duplicates are kept.
     """
     others = [c for c in parsed_lines.columns if c not in ("match_id", "placement", "tokens", "error")]
-    units = F.transform("tokens", _token_unit)
-    typed = parsed_lines.select(*others, "match_id", "placement", "error", units.alias("_units"))
-    has_error = F.col("error").isNotNull() | F.exists("_units", _bad_unit)
+    typed = evaluate_once(
+        parsed_lines.select(*others, "match_id", "placement", "error", "tokens"),
+        _units=F.transform("tokens", _token_unit),
+    )
+    typed = evaluate_once(typed, _has_error=F.col("error").isNotNull() | F.exists("_units", _bad_unit))
+    has_error = F.col("_has_error")
     return typed.select(
         *others,
         F.when(~has_error, F.col("match_id")).alias("match_id"),

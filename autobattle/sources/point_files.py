@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from autobattle.functions.barrier import evaluate_once
 from autobattle.functions.parsing import strict_double, strip_spaces
 
 
@@ -19,7 +20,7 @@ def scan_xy_pairs(point_lines: DataFrame) -> DataFrame:
     enough = F.size(fields) >= 2
     x = F.when(enough, strict_double(strip_spaces(F.get(fields, 0))))
     y = F.when(enough, strict_double(strip_spaces(F.get(fields, 1))))
-    pairs = point_lines.select("file_name", "line_no", x.alias("_x"), y.alias("_y"))
+    pairs = evaluate_once(point_lines.select("file_name", "line_no", "line"), _x=x, _y=y)
     valid = F.col("_x").isNotNull() & F.col("_y").isNotNull()
     return pairs.select(
         "file_name",

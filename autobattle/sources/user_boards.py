@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from autobattle.functions.barrier import evaluate_once
 from autobattle.functions.parsing import strict_int, strip_spaces
 
 
@@ -18,9 +19,12 @@ def scan_user_board(user_boards: DataFrame) -> DataFrame:
     """
     fields = F.split(F.col("line"), ", ")
     tier = F.when(F.size(fields) >= 2, strict_int(strip_spaces(F.get(fields, 1))))
-    return user_boards.select(
-        F.col("file_name").alias("board_id"), "line_no", F.get(fields, 0).alias("_name"), tier.alias("_tier")
-    ).select(
+    typed = evaluate_once(
+        user_boards.select(F.col("file_name").alias("board_id"), "line_no", "line"),
+        _name=F.get(fields, 0),
+        _tier=tier,
+    )
+    return typed.select(
         "board_id",
         "line_no",
         F.when(F.col("_tier").isNotNull(), F.col("_name")).alias("character"),
