@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from autobattle.functions.time import utc_day_of_timestamp
 from autobattle.operators import boards as board_ops
+from autobattle.plans import crawl
 from autobattle.operators.documents import parse_documents
 from autobattle.operators.prediction import predict_boards
 from autobattle.session import new_work_path
@@ -176,3 +177,43 @@ def predict_from_histories_job(
     board_ops.unit_avg_placement(board_ops.explode_units(boards)).write.mode("overwrite").parquet(f"{out}/unit_stats")
     stats = spark.read.schema(STATS_SCHEMA).parquet(f"{out}/unit_stats")
     return predict_boards(scan_user_board(user_boards), stats, ["board_id"])
+
+
+# --- assembled histories ------------------------------------------------------------
+
+
+def write_histories(rows: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Write one history file per ``partition_cols`` value: documents newest first.
+
+    Dynamic overwrite replaces only the partitions present in ``rows``; all
+    other outputs (earlier positions of a resumed crawl) stay intact.
+    """
+    write_partitioned_lines(rows, path, partition_cols, ["rank"], value_col="value", dynamic=True)
+
+
+def ladder_histories_to(spark: SparkSession, tables_dir: str, path: str, start_from: int = 1) -> DataFrame:
+    """Assemble ladder histories from ``start_from`` on and write them.
+
+    Outputs are partitioned by snapshot, region and position (a region has
+    one ladder per snapshot).  A restart with a later ``start_from`` only
+    computes and replaces the positions from there on.  Returns the rows
+    written, read from a checkpoint so they are computed once.
+    """
+    rows = crawl.ladder_histories(spark, tables_dir, start_from=start_from).checkpoint()
+    write_histories(rows, path, ["snapshot_id", "region", "position"])
+    return rows
+
+
+def player_histories_to(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Assemble each known player's newest documents and write one file per player."""
+    rows = crawl.player_histories(spark, tables_dir).checkpoint()
+    write_histories(rows, path, ["region", "summoner_id"])
+    return rows
+
+
+def ladder_histories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ladder_histories_to(spark, tables_dir, new_work_path(spark, "ladder-histories"))
+
+
+def player_histories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return player_histories_to(spark, tables_dir, new_work_path(spark, "player-histories"))

@@ -134,3 +134,17 @@ def test_flatten_fails_on_defects_unless_skipping(spark, odd_dir):
     files = spark.read.text(f"{out}/board_files")
     assert files.count() == want_boards
     assert boards.where(F.col("line").endswith(", ") != (F.size("units") == 0)).count() == 0
+
+
+def test_resumed_ladder_crawl_keeps_earlier_positions(spark, small_dir):
+    path = fresh("ladder")
+    full = outputs.ladder_histories_to(spark, small_dir, path, start_from=1)
+    first = {(r.snapshot_id, r.region, r.position, r.line_no): r.value for r in read_partitioned_lines(spark, path).collect()}
+    resumed = outputs.ladder_histories_to(spark, small_dir, path, start_from=5)
+    assert resumed.agg(F.min("position")).collect()[0][0] >= 5
+    again = {(r.snapshot_id, r.region, r.position, r.line_no): r.value for r in read_partitioned_lines(spark, path).collect()}
+    assert again == first
+    # Each output holds its player's documents newest first.
+    ranked = {(r.snapshot_id, r.region, r.position, r.rank): r.value for r in full.collect()}
+    for (snap, region, pos, line_no), value in first.items():
+        assert ranked[(snap, region, pos, line_no)] == value
