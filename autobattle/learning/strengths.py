@@ -42,14 +42,15 @@ def board_unit_rows(participants: DataFrame) -> DataFrame:
 
 
 def fit_unit_strengths(
-    participants: DataFrame, iterations: int = 15, step: float = 0.5, l2: float = 0.01
+    participants: DataFrame, iterations: int = 15, step: float = 0.5, l2: float = 1.0, prior: float = 20.0
 ) -> DataFrame:
     """Fit ``theta`` per (character, tier); returns character, tier, strength, n.
 
     ``participants`` needs match_id, puuid, placement and units.  Each step
-    moves a unit by ``step`` times its mean gradient per occurrence (a
-    diagonal scaling that keeps rare and common units on the same footing),
-    minus the L2 pull towards zero.
+    moves a unit by ``step * (gradient - l2 * theta) / (n + prior)``: the
+    gradient is scaled by the unit's occurrences (a diagonal preconditioner),
+    and ``prior`` pseudo-occurrences with the L2 pull shrink rarely seen
+    units towards zero instead of letting one lucky board decide them.
     """
     rows = board_unit_rows(participants).checkpoint()
     units = rows.where(F.col("character").isNotNull()).groupBy("character", "tier").agg(F.count(F.lit(1)).alias("n"))
@@ -84,7 +85,9 @@ def fit_unit_strengths(
                 "tier",
                 (
                     F.col("strength")
-                    + F.lit(step) * (F.coalesce("grad", F.lit(0.0)) / F.col("n") - F.lit(l2) * F.col("strength"))
+                    + F.lit(step)
+                    * (F.coalesce("grad", F.lit(0.0)) - F.lit(l2) * F.col("strength"))
+                    / (F.col("n") + F.lit(prior))
                 ).alias("strength"),
                 "n",
             )
