@@ -180,3 +180,22 @@ def test_predict_from_board_lines_matches_python(spark, small_dir):
         assert preds[board].matched_rows == rows
         got = preds[board].predicted_placement
         assert (got is None) if pred is None else math.isclose(got, pred, rel_tol=1e-12)
+
+
+def test_five_places_round_from_the_exact_binary_value(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from autobattle.functions.formatting import five_places
+
+    rng = random.Random(5)
+    values = [1.015625, 2.675, 1.005, 3.333335, 2.500005, 4.123455, 7.654325, 0.000005, 0.0, 8.0, 1.77400]
+    values += [rng.uniform(0, 9) for _ in range(2000)]
+    values += [round(rng.uniform(0, 9), 6) for _ in range(2000)]
+    values += [-v for v in values[:50]]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for r in df.select("x", five_places(F.col("x")).alias("s")).collect():
+        d = Decimal(r.x)
+        q = (abs(d)).quantize(Decimal("0.00001"), ROUND_HALF_UP)
+        want = ("-" if d < 0 and q != 0 else "") + str(q)
+        assert r.s == want, r.x
