@@ -20,6 +20,7 @@ Board jobs run in two steps, so every document is parsed once:
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +32,10 @@ from autobattle.plans.stores import UNIT_STATS_SCHEMA, merge_unit_stats
 from autobattle.sources.table_store import TableStore
 from autobattle.streaming import state_functions
 
+# Ship the per-key state functions to the Python workers by value, so the
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(state_functions)
+
 HISTORY_LINE_SCHEMA = "file_name string, crawled_at timestamp, line_no int, value string"
 MATCH_DOCUMENT_ROW_SCHEMA = "match_id string, region string, fetched_at timestamp, value string"
 BOARD_CHANGE_SCHEMA = "match_id string, placement int, units array<struct<character_id:string,rarity:int,tier:int>>"
