@@ -65,7 +65,7 @@ def distinct_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     When a match was landed more than once, the latest landing wins.
     Columns: match_id, puuid, fetched_at, region, game_datetime, placement,
-    level, n_units, units.
+    level, augments, n_units, units.
     """
     docs = valid_documents(parsed_match_documents(spark, tables_dir))
     rows = docs.select(
@@ -83,6 +83,7 @@ def distinct_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
             "game_datetime",
             F.col("p.placement").alias("placement"),
             F.col("p.level").alias("level"),
+            F.col("p.augments").alias("augments"),
             F.col("p.units").alias("units"),
         ).alias("landing"),
     )
@@ -95,6 +96,7 @@ def distinct_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
         "l.game_datetime",
         "l.placement",
         "l.level",
+        "l.augments",
         F.size("l.units").alias("n_units"),
         "l.units",
     )

@@ -107,3 +107,21 @@ XY_SLOPE_SQL = _POINTS_CTE + "SELECT CASE WHEN var_pop(x) > 0 THEN regr_slope(y,
 XY_INTERCEPT_SQL = _POINTS_CTE + (
     "SELECT CASE WHEN var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept FROM points WHERE valid"
 )
+
+
+def augment_avg_placement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pick count, mean placement and top-four share of each augment.
+
+    Participants are the distinct (match_id, puuid) of valid landed
+    documents, latest landing first; an augment taken twice by one
+    participant counts once for that participant.
+    """
+    parts = distinct_participants(spark, tables_dir)
+    picks = parts.select("placement", F.explode(F.array_distinct("augments")).alias("augment")).where(
+        F.col("augment").isNotNull()
+    )
+    return picks.groupBy("augment").agg(
+        F.count(F.lit(1)).alias("picks"),
+        F.avg("placement").alias("avg_placement"),
+        F.avg(F.when(F.col("placement") <= 4, 1.0).otherwise(0.0)).alias("top_four_share"),
+    )

@@ -28,6 +28,7 @@ PARTICIPANT = T.StructType(
         T.StructField("puuid", T.StringType()),
         T.StructField("placement", T.IntegerType()),
         T.StructField("level", T.IntegerType()),
+        T.StructField("augments", T.ArrayType(T.StringType())),
         T.StructField("units", UNITS),
     ]
 )

@@ -210,3 +210,16 @@ def test_approximations_and_sample(spark, odd_dir, small_dir):
     n = len(best)
     assert abs(len(a) - 0.3 * n) <= 4 * (n * 0.3 * 0.7) ** 0.5
     assert approx.sample_boards(spark, small_dir, 1.0, 7).count() == n
+
+
+def test_augment_statistics(spark, odd_dir, participants):
+    per = defaultdict(list)
+    for _, p, _ in participants.values():
+        for a in set(p.get("augments") or []):
+            if a is not None:
+                per[a].append(p["placement"])
+    got = {r.augment: r for r in regression.augment_avg_placement(spark, odd_dir).collect()}
+    assert set(got) == set(per)
+    for a, ps in per.items():
+        assert got[a].picks == len(ps)
+        assert got[a].avg_placement == pytest.approx(sum(ps) / len(ps))
