@@ -11,7 +11,7 @@ Every iteration is one distributed pass: board strengths by a join of the
 unit rows with the current strengths (bounded by the unit vocabulary),
 per-match choice sums by windows over a match's boards (at most eight
 rows), and the gradient by an aggregate per unit.  Strengths are
-checkpointed each iteration so lineage stays short.
+stored each iteration so lineage stays short.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from autobattle.functions.units import character_name
+from autobattle.session import materialize
 
 
 def board_unit_rows(participants: DataFrame) -> DataFrame:
@@ -52,9 +53,9 @@ def fit_unit_strengths(
     and ``prior`` pseudo-occurrences with the L2 pull shrink rarely seen
     units towards zero instead of letting one lucky board decide them.
     """
-    rows = board_unit_rows(participants).checkpoint()
+    rows = materialize(board_unit_rows(participants), "strength-unit-rows")
     units = rows.where(F.col("character").isNotNull()).groupBy("character", "tier").agg(F.count(F.lit(1)).alias("n"))
-    theta = units.select("character", "tier", F.lit(0.0).alias("strength"), "n").checkpoint()
+    theta = materialize(units.select("character", "tier", F.lit(0.0).alias("strength"), "n"), "strengths")
     by_match = Window.partitionBy("match_id")
     best_first = by_match.orderBy("placement", "board")
     for _ in range(iterations):
@@ -78,7 +79,7 @@ def fit_unit_strengths(
         per_unit = rows.where(F.col("character").isNotNull()).join(grads, ["match_id", "board"]).groupBy(
             "character", "tier"
         ).agg(F.sum("g").alias("grad"))
-        theta = (
+        updated = (
             theta.join(per_unit, ["character", "tier"], "left")
             .select(
                 "character",
@@ -91,6 +92,6 @@ def fit_unit_strengths(
                 ).alias("strength"),
                 "n",
             )
-            .checkpoint()
         )
+        theta = materialize(updated, "strengths")
     return theta

@@ -2,26 +2,34 @@
 
 The effective weight of a matched statistic is ``rarity_weight[r] *
 tier_weight[t]`` (the rarity weight and rarity factor only ever appear as a
-product).  For a fixed set of statistics, each past board's matched rows are
-first reduced to ``(board, rarity, tier) -> (sum of averages, count)``; the
-prediction of any weight vector is then a ratio of two weighted sums over
-those few rows.  Coordinate descent changes one weight at a time and scores
-all candidate values of that weight in a single aggregation (one sum pair
-per candidate), so a sweep costs one pass per coordinate.
+product).  Each past board's matched rows are first reduced to
+``(board, rarity, tier) -> (sum of averages, count)``.
+
+A board's prediction is ``num / den`` with ``num = sum_k rw[k] * A_k`` and
+``den = sum_k rw[k] * B_k``, where ``A_k`` and ``B_k`` are the board's
+tier-weighted sums over matched rows of rarity ``k`` (and likewise per tier).
+Changing one weight from ``v`` to ``v'`` therefore moves ``num`` by
+``(v' - v) * A_k`` and ``den`` by ``(v' - v) * B_k``.  A search step makes one
+pass that computes these per-board partial sums, then scores every
+single-weight move from them: the candidates are exploded inside each task
+and their errors combined per candidate before a tiny shuffle.  The greedy
+search keeps the best move until none lowers the error.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from autobattle.functions.weights import DEFAULT_WEIGHTS, lookup
 from autobattle.operators.prediction import board_slots
+from autobattle.session import materialize
 
-# Multipliers tried for one coordinate per sweep.
-CANDIDATE_SCALES = (0.0, 0.5, 0.75, 0.9, 1.0, 1.1, 1.25, 1.5, 2.0)
+# Multipliers tried for every weight at each step (a zero weight is set to
+# the multiplier itself).
+CANDIDATE_SCALES = (0.0, 0.5, 0.8, 1.25, 2.0)
+RARITIES = 8
+TIERS = 4
 
 
 def matched_sums(boards: DataFrame, stats: DataFrame) -> DataFrame:
@@ -35,57 +43,80 @@ def matched_sums(boards: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def _mae_of_candidates(sums: DataFrame, rarity_w: Sequence[Sequence[float]], tier_w: Sequence[Sequence[float]]) -> list:
-    """Mean absolute error of each candidate (rarity weights, tier weights)."""
-    cols = []
-    for i, (rw, tw) in enumerate(zip(rarity_w, tier_w)):
-        w = lookup(tuple(rw), F.col("rarity")) * lookup(tuple(tw), F.col("tier"))
-        cols += [F.sum(w * F.col("sum_avg")).alias(f"num{i}"), F.sum(w * F.col("cnt")).alias(f"den{i}")]
-    per_board = sums.groupBy("match_id", "placement").agg(*cols)
-    errs = [
-        F.avg(F.abs(F.when(F.col(f"den{i}") != 0, F.col(f"num{i}") / F.col(f"den{i}")) - F.col("placement")))
-        .alias(f"mae{i}")
-        for i in range(len(rarity_w))
-    ]
-    counted = [F.count(F.when(F.col(f"den{i}") != 0, 1)).alias(f"k{i}") for i in range(len(rarity_w))]
-    row = per_board.agg(*errs, *counted).collect()[0]
-    return [(row[f"mae{i}"], row[f"k{i}"]) for i in range(len(rarity_w))]
-
-
-def tune_weights(boards: DataFrame, stats: DataFrame, sweeps: int = 2) -> DataFrame:
-    """Coordinate descent over 8 rarity weights and 4 tier weights.
-
-    Returns one row per weight: parameter, index, value_default,
-    value_tuned, plus the error before and after.  A candidate must keep at
-    least as many boards predictable as the defaults, so the search cannot
-    win by switching hard boards off.
+def _board_partials(sums: DataFrame, rarity_w: list[float], tier_w: list[float]) -> DataFrame:
+    rw = lookup(tuple(rarity_w), F.col("rarity"))
+    tw = lookup(tuple(tier_w), F.col("tier"))
+    s, c = F.col("sum_avg"), F.col("cnt").cast("double")
+    aggs = [F.sum(rw * tw * s).alias("num"), F.sum(rw * tw * c).alias("den")]
+    for k in range(RARITIES):
+        aggs += [F.sum(F.when(F.col("rarity") == k, tw * s)).alias(f"a_r{k}"),
+                 F.sum(F.when(F.col("rarity") == k, tw * c)).alias(f"b_r{k}")]
+    for j in range(TIERS):
+        aggs += [F.sum(F.when(F.col("tier") == j, rw * s)).alias(f"a_t{j}"),
+                 F.sum(F.when(F.col("tier") == j, rw * c)).alias(f"b_t{j}")]
+    return sums.groupBy("match_id", "placement").agg(*aggs)
+
+
+def _moves(rarity_w: list[float], tier_w: list[float]) -> list[tuple[str, int, float]]:
+    moves = []
+    for kind, values in (("r", rarity_w), ("t", tier_w)):
+        for idx, v in enumerate(values):
+            for scale in CANDIDATE_SCALES:
+                moves.append((kind, idx, v * scale if v else scale))
+    return moves
+
+
+def _score_moves(partials: DataFrame, rarity_w, tier_w, moves) -> dict[int, tuple[float, int]]:
+    """(mae, predictable boards) per move id; id -1 is the current weights."""
+    num0 = F.coalesce(F.col("num"), F.lit(0.0))
+    den0 = F.coalesce(F.col("den"), F.lit(0.0))
+    cands = [F.struct(F.lit(-1).alias("id"), num0.alias("n"), den0.alias("d"))]
+    for i, (kind, idx, new) in enumerate(moves):
+        old = (rarity_w if kind == "r" else tier_w)[idx]
+        a = F.coalesce(F.col(f"a_{kind}{idx}"), F.lit(0.0))
+        b = F.coalesce(F.col(f"b_{kind}{idx}"), F.lit(0.0))
+        delta = F.lit(float(new - old))
+        cands.append(F.struct(F.lit(i).alias("id"), (num0 + delta * a).alias("n"), (den0 + delta * b).alias("d")))
+    rows = partials.select("placement", F.explode(F.array(*cands)).alias("c"))
+    ok = F.col("c.d") != 0
+    err = F.abs(F.col("c.n") / F.col("c.d") - F.col("placement"))
+    scored = rows.groupBy(F.col("c.id").alias("id")).agg(
+        F.avg(F.when(ok, err)).alias("mae"), F.count(F.when(ok, 1)).alias("k")
+    )
+    return {r.id: (r.mae, r.k) for r in scored.collect()}
+
+
+def tune_weights(boards: DataFrame, stats: DataFrame, max_steps: int = 6) -> DataFrame:
+    """Greedy search over 8 rarity weights and 4 tier weights.
+
+    A move must keep at least as many boards predictable as the defaults, so
+    the search cannot win by switching hard boards off.  Returns one row per
+    weight: parameter, index, value_default, value_tuned, and the mean
+    absolute error before and after.
     """
-    sums = matched_sums(boards, stats).checkpoint()
+    sums = materialize(matched_sums(boards, stats), "matched-sums")
     d = DEFAULT_WEIGHTS
-    rarity = [a * b for a, b in zip(d.rarity_weights, d.rarity_factors)]
-    tier = list(d.tier_factors)
-    (base_mae, base_k), = _mae_of_candidates(sums, [rarity], [tier])
-    best_mae = base_mae
-    for _ in range(sweeps):
-        for kind, size in (("rarity", len(rarity)), ("tier", len(tier))):
-            for idx in range(size):
-                cands_r, cands_t = [], []
-                for scale in CANDIDATE_SCALES:
-                    r, t = list(rarity), list(tier)
-                    if kind == "rarity":
-                        r[idx] = r[idx] * scale if r[idx] else scale
-                    else:
-                        t[idx] = t[idx] * scale if t[idx] else scale
-                    cands_r.append(r)
-                    cands_t.append(t)
-                scores = _mae_of_candidates(sums, cands_r, cands_t)
-                for (mae, k), r, t in zip(scores, cands_r, cands_t):
-                    if mae is not None and best_mae is not None and k >= base_k and mae < best_mae - 1e-12:
-                        best_mae, rarity, tier = mae, r, t
-    spark = boards.sparkSession
     default_r = [a * b for a, b in zip(d.rarity_weights, d.rarity_factors)]
-    rows = [("rarity_weight", i, float(default_r[i]), float(rarity[i]), base_mae, best_mae) for i in range(len(rarity))]
-    rows += [("tier_weight", i, float(d.tier_factors[i]), float(tier[i]), base_mae, best_mae) for i in range(len(tier))]
+    rarity, tier = list(default_r), list(d.tier_factors)
+    base_mae = best_mae = base_k = None
+    for _ in range(max_steps):
+        moves = _moves(rarity, tier)
+        scores = _score_moves(_board_partials(sums, rarity, tier), rarity, tier, moves)
+        if base_mae is None:
+            base_mae, base_k = scores[-1]
+            best_mae = base_mae
+        best = None
+        for i, (kind, idx, new) in enumerate(moves):
+            mae, k = scores[i]
+            if mae is not None and best_mae is not None and k >= base_k and mae < best_mae - 1e-12:
+                best_mae, best = mae, (kind, idx, new)
+        if best is None:
+            break
+        kind, idx, new = best
+        (rarity if kind == "r" else tier)[idx] = new
+    spark = boards.sparkSession
+    rows = [("rarity_weight", i, float(default_r[i]), float(rarity[i]), base_mae, best_mae) for i in range(RARITIES)]
+    rows += [("tier_weight", j, float(d.tier_factors[j]), float(tier[j]), base_mae, best_mae) for j in range(TIERS)]
     return spark.createDataFrame(
         rows,
         "parameter string, index int, value_default double, value_tuned double, mae_default double, mae_tuned double",

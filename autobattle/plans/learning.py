@@ -11,7 +11,7 @@ from autobattle.learning.strengths import fit_unit_strengths as fit_strengths
 from autobattle.learning.weight_search import tune_weights
 from autobattle.operators import boards as board_ops
 from autobattle.plans.common import distinct_participants, history_unique_boards
-from autobattle.session import new_work_path
+from autobattle.session import materialize, new_work_path
 
 # Games from this UTC time on are held out for judging a model.
 HOLDOUT_CUTOFF = "2026-03-16 00:00:00"
@@ -24,14 +24,14 @@ def fit_unit_strengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tune_rarity_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rarity and tier weights that minimise the predictor's error on past boards."""
-    boards = history_unique_boards(spark, tables_dir).checkpoint()
+    boards = materialize(history_unique_boards(spark, tables_dir), "past-boards")
     stats = board_ops.unit_avg_placement(board_ops.explode_units(boards))
     return tune_weights(boards, stats)
 
 
 def learn_board_placement_model(spark: SparkSession, tables_dir: str, cutoff: str = HOLDOUT_CUTOFF) -> DataFrame:
     """Train on games before the cutoff, save the model, predict later games."""
-    parts = distinct_participants(spark, tables_dir).checkpoint()
+    parts = materialize(distinct_participants(spark, tables_dir), "participants")
     cut = F.lit(utc_millis(cutoff))
     train = parts.where(F.col("game_datetime") < cut)
     test = parts.where(F.col("game_datetime") >= cut)

@@ -10,7 +10,7 @@ from autobattle.operators import boards as board_ops
 from autobattle.plans import crawl
 from autobattle.operators.documents import parse_documents
 from autobattle.operators.prediction import predict_boards
-from autobattle.session import new_work_path
+from autobattle.session import materialize, new_work_path
 from autobattle.sources.board_files import format_board_line
 from autobattle.sources.history_files import ladder_position, ladder_region
 from autobattle.sources.tables import read_table
@@ -197,16 +197,16 @@ def ladder_histories_to(spark: SparkSession, tables_dir: str, path: str, start_f
     Outputs are partitioned by snapshot, region and position (a region has
     one ladder per snapshot).  A restart with a later ``start_from`` only
     computes and replaces the positions from there on.  Returns the rows
-    written, read from a checkpoint so they are computed once.
+    written, stored once so they are computed once.
     """
-    rows = crawl.ladder_histories(spark, tables_dir, start_from=start_from).checkpoint()
+    rows = materialize(crawl.ladder_histories(spark, tables_dir, start_from=start_from), "ladder-history-rows")
     write_histories(rows, path, ["snapshot_id", "region", "position"])
     return rows
 
 
 def player_histories_to(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
     """Assemble each known player's newest documents and write one file per player."""
-    rows = crawl.player_histories(spark, tables_dir).checkpoint()
+    rows = materialize(crawl.player_histories(spark, tables_dir), "player-history-rows")
     write_histories(rows, path, ["region", "summoner_id"])
     return rows
 

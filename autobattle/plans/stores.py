@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from autobattle.operators import boards as board_ops
 from autobattle.operators.documents import parse_documents
-from autobattle.session import new_work_path
+from autobattle.session import materialize, new_work_path
 from autobattle.sources.table_store import TableStore, day_batches, rows_of_day
 from autobattle.sources.tables import read_table
 
@@ -180,9 +180,9 @@ def count_new_boards(tables: dict[str, DataFrame], batch: DataFrame) -> dict[str
     boards = board_ops.dedup_boards(board_ops.document_boards(parse_documents(batch)))
     counted = tables["counted"].select("match_id", "placement")
     new = boards.join(counted, ["match_id", "placement"], "left_anti").select("match_id", "placement", "units")
-    # The new boards feed two outputs; checkpointing keeps them from being
-    # recomputed (and re-parsed) for the second one.
-    new = new.checkpoint()
+    # The new boards feed two outputs; storing them once keeps them from
+    # being recomputed (and re-parsed) for the second one.
+    new = materialize(new, "new-boards")
     delta = board_ops.unit_avg_placement(board_ops.explode_units(new))
     return {"counted": new, "stats": merge_unit_stats(tables["stats"], delta)}
 

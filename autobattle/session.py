@@ -53,3 +53,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+def materialize(df, name: str):
+    """Write ``df`` to a fresh Parquet folder under the work root and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan once
+    (a reliable checkpoint of an uncached plan runs it a second time to
+    write the files), and the stored copy is columnar and compressed.
+    """
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
