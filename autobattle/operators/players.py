@@ -34,8 +34,16 @@ def latest_documents(match_documents: DataFrame) -> DataFrame:
 
 
 def attach_match_documents(pairs: DataFrame, match_documents: DataFrame) -> DataFrame:
-    """Join (region, ..., match_id) rows to the latest landed document of the match."""
-    docs = latest_documents(match_documents).select("region", "match_id", "value")
+    """Join (region, ..., match_id) rows to the latest landed document of the match.
+
+    Landings are first narrowed to the listed ids with a semi-join on the
+    same keys the latest-landing aggregate groups by, so the documents are
+    shuffled once and only the needed ones reach the aggregate (a ladder
+    page needs a small share of all landed documents).
+    """
+    wanted = pairs.select("region", "match_id").distinct()
+    needed = match_documents.join(wanted, ["region", "match_id"], "left_semi")
+    docs = latest_documents(needed).select("region", "match_id", "value")
     return pairs.join(docs, ["region", "match_id"], "inner")
 
 

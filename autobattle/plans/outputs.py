@@ -130,8 +130,10 @@ def flatten_histories_to(spark: SparkSession, history_lines: DataFrame, out: str
     boards as Parquet) and ``<out>/board_files`` (one text output per source
     file).  Identical repeated rows count once.  Returns the typed boards.
     """
-    parsed = parse_once(spark, parse_documents(history_lines.dropDuplicates(["file_name", "crawled_at", "line_no"])),
-                        f"{out}/parsed")
+    # Copies share (file_name, crawled_at, line_no); dropping them after the
+    # parse shuffles the narrow typed rows instead of the raw text.
+    typed = parse_documents(history_lines).dropDuplicates(["file_name", "crawled_at", "line_no"])
+    parsed = parse_once(spark, typed, f"{out}/parsed")
     set_aside_defects(parsed, f"{out}/defects", on_error)
     rows = board_line_rows(parsed)
     rows.write.mode("overwrite").parquet(f"{out}/boards")
