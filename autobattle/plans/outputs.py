@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from autobattle.operators.prediction import predict_boards
 from autobattle.session import materialize, new_work_path
 from autobattle.sources.board_files import format_board_line
 from autobattle.sources.history_files import ladder_position, ladder_region
+from autobattle.sources.table_store import TableStore
 from autobattle.sources.tables import read_table
 from autobattle.sources.text_sink import read_partitioned_lines, write_partitioned_lines
 from autobattle.sources.user_boards import scan_user_board
@@ -102,7 +105,7 @@ def sink_board_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_once(spark: SparkSession, parsed: DataFrame, path: str) -> DataFrame:
     """Store the typed documents (not the raw text) so later steps reuse one parse."""
-    parsed.select("file_name", "crawled_at", "line_no", "error", "doc").write.mode("overwrite").parquet(path)
+    parsed.select("file_name", "crawled_at", "line_no", "error", "doc").write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -116,7 +119,7 @@ def set_aside_defects(parsed: DataFrame, path: str, on_error: str) -> None:
     defects = parsed.where(F.col("error").isNotNull()).select(
         "file_name", "crawled_at", "line_no", F.col("error").alias("reason")
     )
-    defects.write.mode("overwrite").parquet(path)
+    defects.write.parquet(path)
     if on_error == "raise":
         found = parsed.sparkSession.read.parquet(path).limit(1).count()
         if found:
@@ -136,7 +139,7 @@ def flatten_histories_to(spark: SparkSession, history_lines: DataFrame, out: str
     parsed = parse_once(spark, typed, f"{out}/parsed")
     set_aside_defects(parsed, f"{out}/defects", on_error)
     rows = board_line_rows(parsed)
-    rows.write.mode("overwrite").parquet(f"{out}/boards")
+    rows.write.parquet(f"{out}/boards")
     boards = spark.read.parquet(f"{out}/boards")
     write_partitioned_lines(boards, f"{out}/board_files", ["file_name"], ["crawled_at", "line_no", "placement"],
                             value_col="line", dynamic=False)
@@ -152,11 +155,17 @@ def flatten_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_unit_stats_to(spark: SparkSession, history_lines: DataFrame, path: str) -> DataFrame:
-    """Rebuild the stored unit statistics as a whole and return the table read back."""
+    """Rebuild the stored unit statistics as a whole and return the table read back.
+
+    Each refresh commits a complete new version of the table (earlier
+    versions stay on disk, unreferenced), so readers always see one whole
+    table and running the job twice leaves the same content.
+    """
     boards = board_ops.dedup_boards(board_ops.document_boards(parse_documents(history_lines)))
     stats = board_ops.unit_avg_placement(board_ops.explode_units(boards))
-    stats.write.mode("overwrite").parquet(path)
-    return spark.read.schema(STATS_SCHEMA).parquet(path)
+    store = TableStore(spark, path, replace={"unit_stats": STATS_SCHEMA})
+    store.apply(f"refresh-{uuid.uuid4().hex}", lambda tables: {"unit_stats": stats})
+    return store.read("unit_stats")
 
 
 def refresh_unit_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +185,7 @@ def predict_from_histories_job(
     parsed = parse_once(spark, parse_documents(history_lines), f"{out}/parsed")
     set_aside_defects(parsed, f"{out}/defects", on_error)
     boards = board_ops.dedup_boards(board_ops.document_boards(parsed))
-    board_ops.unit_avg_placement(board_ops.explode_units(boards)).write.mode("overwrite").parquet(f"{out}/unit_stats")
+    board_ops.unit_avg_placement(board_ops.explode_units(boards)).write.parquet(f"{out}/unit_stats")
     stats = spark.read.schema(STATS_SCHEMA).parquet(f"{out}/unit_stats")
     return predict_boards(scan_user_board(user_boards), stats, ["board_id"])
 

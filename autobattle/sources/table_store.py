@@ -1,13 +1,15 @@
 """Named Parquet tables updated together in idempotent batches.
 
-Every applied batch writes one part per table under
-``<path>/tables/<name>/version=<n>`` and then appends ``(batch_id, n)`` to
-the commit log ``<path>/_log``.  The log is the source of truth:
+Every applied batch writes one part per table under a fresh folder
+``<path>/tables/<name>/version=<n>-<token>`` and then appends
+``(batch_id, n, token)`` to the commit log ``<path>/_log``.  The log is the
+source of truth:
 
 * a batch already in the log is skipped, so re-applying it (a restarted job
   or a replayed micro-batch) changes nothing;
-* a part written by a batch that never reached the log is ignored and is
-  overwritten when the batch runs again.
+* a part written by an attempt that never reached the log is simply never
+  read; a new attempt writes under a new token, so nothing is overwritten
+  or removed.
 
 A *replace* table is rewritten whole by each batch (Parquet has no in-place
 MERGE; callers keep such tables to one row per key).  An *append* table only
@@ -17,6 +19,7 @@ batch, not to the table; reading it unions the committed parts.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 
 from autobattle.functions.time import utc_day_of_timestamp
 
-LOG_SCHEMA = "batch_id string, version bigint"
+LOG_SCHEMA = "batch_id string, version bigint, token string"
 
 
 class TableStore:
@@ -41,6 +44,7 @@ class TableStore:
         self.replace_tables = dict(replace or {})
         self.append_tables = dict(append or {})
         self._committed: dict[str, int] | None = None
+        self._tokens: dict[int, str] = {}
 
     # -- commit log -------------------------------------------------------------
 
@@ -57,6 +61,7 @@ class TableStore:
                     raise
                 log = []
             self._committed = {r.batch_id: r.version for r in log}
+            self._tokens = {r.version: r.token for r in log}
         return dict(self._committed)
 
     def version(self) -> int:
@@ -65,8 +70,9 @@ class TableStore:
 
     # -- reading ----------------------------------------------------------------
 
-    def _part(self, name: str, version: int) -> str:
-        return f"{self.path}/tables/{name}/version={version}"
+    def _part(self, name: str, version: int, token: str | None = None) -> str:
+        token = token if token is not None else self._tokens[version]
+        return f"{self.path}/tables/{name}/version={version}-{token}"
 
     def read(self, name: str) -> DataFrame:
         """A table as of the last committed batch (empty before any)."""
@@ -98,13 +104,15 @@ class TableStore:
         if batch_id in committed:
             return False
         new_version = (max(committed.values()) if committed else 0) + 1
+        token = uuid.uuid4().hex[:12]
         outputs = step(self.tables())
         for name in [*self.replace_tables, *self.append_tables]:
-            outputs[name].write.mode("overwrite").parquet(self._part(name, new_version))
-        self.spark.createDataFrame([(batch_id, new_version)], LOG_SCHEMA).coalesce(1).write.mode(
+            outputs[name].write.parquet(self._part(name, new_version, token))
+        self.spark.createDataFrame([(batch_id, new_version, token)], LOG_SCHEMA).coalesce(1).write.mode(
             "append"
         ).parquet(f"{self.path}/_log")
         self._committed[batch_id] = new_version
+        self._tokens[new_version] = token
         return True
 
 

@@ -25,9 +25,9 @@ def write_partitioned_lines(
     """
     parts = list(partition_cols)
     ordered = df.repartition(*parts).sortWithinPartitions(*parts, *order_cols)
-    writer = ordered.select(*parts, F.col(value_col).alias("value")).write.mode("overwrite")
+    writer = ordered.select(*parts, F.col(value_col).alias("value")).write
     if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*parts).text(path)
 
 

@@ -9,6 +9,7 @@ from autobattle.sources.tables import read_table
 
 
 def test_positions_and_resume(spark):
+    # Made-up ladder snapshot and player ids for the test.
     snaps = spark.createDataFrame(
         [(1, "na1", [("S9", 10), ("S2", 30), ("S5", None)])],
         "snapshot_id bigint, region string, entries array<struct<summonerId:string, leaguePoints:int>>",
@@ -91,6 +92,7 @@ def test_name_lookups_and_history(spark, odd_dir):
 
 
 def test_ladder_movement(spark):
+    # Made-up snapshots for the test: a repeated id, a new id, another region.
     rows = [
         (1, "na1", "2026-01-01 00:00:00", [("A", 10), ("B", 20), ("A", 5)]),
         (2, "na1", "2026-01-02 00:00:00", [("B", 25), ("A", 12), ("C", 1)]),

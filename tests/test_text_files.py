@@ -8,6 +8,7 @@ from autobattle.sources.user_boards import scan_user_board
 
 
 def test_board_lines(spark):
+    # Made-up board lines for the test, including deliberately broken ones.
     rows = [
         ("f", 1, '"NA1_1", 1, ("S1_Ash",0,2), ("S1_Bo",4,2)'),
         ("f", 2, '"NA1_1", 3, '),
@@ -50,6 +51,7 @@ def test_board_line_round_trip(spark):
 
 
 def test_user_board_slots(spark):
+    # Made-up user slots for the test, including malformed lines.
     rows = ["Wyrm, 2", "wyrm, 2", " Golem, 3", "Golem,  1 ", "Golem, 2, 0", "Golem,2", "", "Golem, x",
             "Golem, ", "Golem , 2", "Golem, 0", "Golem, 4"]
     df = spark.createDataFrame([("b", i + 1, line) for i, line in enumerate(rows)], "file_name string, line_no int, line string")
@@ -62,6 +64,7 @@ def test_user_board_slots(spark):
 
 
 def test_points_and_line_fit(spark):
+    # Made-up point lines for the test, including lines that are not points.
     rows = ["1, 2", "2.0, 4.0", "3e0, 5", " 4 ,  4 ", "5, 5, 9", "x, y", "", "6,3", "nan, 1", "7, ", "inf, 2"]
     df = spark.createDataFrame([("p", i + 1, line) for i, line in enumerate(rows)], "file_name string, line_no int, line string")
     pts = scan_xy_pairs(df)
