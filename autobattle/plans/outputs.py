@@ -228,3 +228,14 @@ def ladder_histories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def player_histories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return player_histories_to(spark, tables_dir, new_work_path(spark, "player-histories"))
+
+
+def predict_from_histories_with_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main job over landed tables: defects and statistics stored, predictions returned.
+
+    Defective lines are set aside and skipped rather than failing the run.
+    """
+    out = new_work_path(spark, "predictions")
+    lines = read_table(spark, tables_dir, "history_lines")
+    boards = read_table(spark, tables_dir, "user_boards")
+    return predict_from_histories_job(spark, lines, boards, out, on_error="skip")

@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from autobattle.plans import outputs, stores
+from autobattle.plans import outputs, predictions, stores
 from autobattle.sources.table_store import TableStore
 from autobattle.sources.tables import read_table
 from autobattle.sources.text_sink import read_partitioned_lines, write_partitioned_lines
@@ -148,3 +148,18 @@ def test_resumed_ladder_crawl_keeps_earlier_positions(spark, small_dir):
     ranked = {(r.snapshot_id, r.region, r.position, r.rank): r.value for r in full.collect()}
     for (snap, region, pos, line_no), value in first.items():
         assert ranked[(snap, region, pos, line_no)] == value
+
+
+def test_main_job_stores_statistics_and_defects(spark, odd_dir):
+    lines = read_table(spark, odd_dir, "history_lines")
+    boards = read_table(spark, odd_dir, "user_boards")
+    with pytest.raises(outputs.DefectiveInputError):
+        outputs.predict_from_histories_job(spark, lines, boards, fresh("main"), on_error="raise")
+    out = fresh("main")
+    preds = outputs.predict_from_histories_job(spark, lines, boards, out, on_error="skip")
+    want = {tuple(r) for r in predictions.predict_from_histories(spark, odd_dir).collect()}
+    assert {tuple(r) for r in preds.collect()} == want
+    assert spark.read.parquet(f"{out}/unit_stats").count() > 0
+    assert spark.read.parquet(f"{out}/defects").count() == sum(
+        1 for r in lines.collect() if brute.classify(r.value)[0]
+    )
