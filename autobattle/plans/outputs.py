@@ -14,7 +14,7 @@ from autobattle.operators.documents import parse_documents
 from autobattle.operators.prediction import predict_boards
 from autobattle.session import materialize, new_work_path
 from autobattle.sources.board_files import format_board_line
-from autobattle.sources.history_files import ladder_position, ladder_region
+from autobattle.sources.history_files import ladder_position, ladder_region, read_history_text
 from autobattle.sources.table_store import TableStore
 from autobattle.sources.tables import read_table
 from autobattle.sources.text_sink import read_partitioned_lines, write_partitioned_lines
@@ -239,3 +239,8 @@ def predict_from_histories_with_outputs(spark: SparkSession, tables_dir: str) ->
     lines = read_table(spark, tables_dir, "history_lines")
     boards = read_table(spark, tables_dir, "user_boards")
     return predict_from_histories_job(spark, lines, boards, out, on_error="skip")
+
+
+def flatten_history_files(spark: SparkSession, history_path: str, out: str, on_error: str = "raise") -> DataFrame:
+    """Flatten a folder of crawler history text files (see :func:`flatten_histories_to`)."""
+    return flatten_histories_to(spark, read_history_text(spark, history_path, base=history_path), out, on_error)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from autobattle.sources.text_files import read_text_files
+
 # Base name of a ladder crawl's history file.
 LADDER_FILE_PATTERN = r"^([A-Za-z0-9]+)player([0-9]+)_match_history\.txt$"
 
@@ -51,18 +53,11 @@ def scan_match_history(history_lines: DataFrame) -> DataFrame:
     )
 
 
-def read_history_text(spark: SparkSession, path_glob: str) -> DataFrame:
+def read_history_text(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
     """Read history text files into ``(file_name, crawled_at, line_no, value)``.
 
-    ``crawled_at`` is the file's modification time.  Each file is read whole
-    (a history file holds at most a page of documents), which makes line
-    numbers exact without any ordering across tasks.
+    ``crawled_at`` is the file's modification time; line numbers are exact
+    positions in each file.
     """
-    raw = spark.read.text(path_glob, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("crawled_at"),
-        F.split(F.regexp_replace("value", r"\n\z", ""), "\n").alias("lines"),
-    )
-    return raw.select("file_name", "crawled_at", F.posexplode("lines").alias("pos", "value")).select(
-        "file_name", "crawled_at", (F.col("pos") + 1).cast("int").alias("line_no"), "value"
-    )
+    lines = read_text_files(spark, path, base)
+    return lines.select("file_name", F.col("modified_at").alias("crawled_at"), "line_no", F.col("line").alias("value"))

@@ -163,3 +163,31 @@ def test_main_job_stores_statistics_and_defects(spark, odd_dir):
     assert spark.read.parquet(f"{out}/defects").count() == sum(
         1 for r in lines.collect() if brute.classify(r.value)[0]
     )
+
+
+def test_text_folders_round_trip(spark, small_dir, tmp_path):
+    from autobattle.plans import board_files
+
+    lines = read_table(spark, small_dir, "history_lines")
+    folder = fresh("board-files") + "/files"
+    outputs.sink_board_lines_to(spark, lines, folder)
+    users = str(tmp_path / "users")
+    for r in read_table(spark, small_dir, "user_boards").collect():
+        path = tmp_path / "users" / r.file_name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        with open(path, "a", encoding="utf-8") as f:
+            f.write(r.line + "\n")
+    got = {r.board_id: (r.matched_rows, r.predicted_placement)
+           for r in board_files.predict_from_board_files(spark, folder, users).collect()}
+    rows = read_table(spark, small_dir, "user_boards").orderBy("file_name", "line_no").collect()
+    assert set(got) == {r.file_name for r in rows}
+    histories = str(tmp_path / "histories")
+    for r in lines.dropDuplicates(["file_name", "crawled_at", "line_no"]).orderBy("line_no").collect():
+        path = tmp_path / "histories" / f"{r.crawled_at:%Y%m%d%H%M%S%f}" / r.file_name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        with open(path, "a", encoding="utf-8") as f:
+            f.write(r.value + "\n")
+    flat = outputs.flatten_history_files(spark, histories, fresh("flat-files"), on_error="skip")
+    want = outputs.flatten_histories_to(spark, lines, fresh("flat-table"), on_error="skip")
+    assert flat.count() == want.count()
+    assert {r.line for r in flat.collect()} == {r.line for r in want.collect()}
