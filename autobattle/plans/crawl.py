@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from autobattle.operators import ladder, players
 from autobattle.sources.tables import read_table
