@@ -34,3 +34,8 @@ def small_dir():
 @pytest.fixture(scope="session")
 def tiny_dir():
     return os.path.join(DATA_ROOT, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def test_data_root():
+    return DATA_ROOT
