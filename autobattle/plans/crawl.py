@@ -17,7 +17,7 @@ def ladder_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ladder.ladder_positions(read_table(spark, tables_dir, "ladder_snapshots"))
 
 
-def resume_from_position(spark: SparkSession, tables_dir: str, start_from: int = 138) -> DataFrame:
+def resume_from_position(spark: SparkSession, tables_dir: str, start_from: int = 2) -> DataFrame:
     """Ladder entries from a start position on, so a stopped crawl restarts there."""
     positions = ladder.ladder_positions(read_table(spark, tables_dir, "ladder_snapshots"))
     return ladder.resume_from_position(positions, start_from).select("snapshot_id", "region", "position", "summoner_id")
@@ -122,7 +122,7 @@ RESUMED_POSITIONS_SQL = """
 SELECT snapshot_id, region, CAST(pos AS INTEGER) AS position, e.summonerId AS summoner_id
 FROM (SELECT snapshot_id, region, UNNEST(entries) AS e, generate_subscripts(entries, 1) AS pos
       FROM ladder_snapshots)
-WHERE pos >= 138
+WHERE pos >= 2
 """
 
 RESOLVED_PLAYER_IDS_SQL = """

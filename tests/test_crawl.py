@@ -126,3 +126,8 @@ def test_history_depth_and_copies(spark, odd_dir):
 def test_players_recent_count_limit(spark, odd_dir):
     got = players.recent_matches(read_table(spark, odd_dir, "match_lists"), 20, 0)
     assert got.groupBy("region", "puuid").count().where("count > 20").count() == 0
+
+
+def test_resume_beyond_every_ladder_is_empty(spark, small_dir):
+    assert jobs.resume_from_position(spark, small_dir, 138).count() == 0
+    assert jobs.resume_from_position(spark, small_dir, 2).agg(F.min("position")).collect()[0][0] == 2
