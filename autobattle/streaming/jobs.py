@@ -115,7 +115,17 @@ def board_store(spark: SparkSession, out: str) -> TableStore:
     )
 
 
-def _apply_board_changes(store: TableStore):
+def _batch_key(checkpoint: str, batch_id: int) -> str:
+    """A commit id unique to one stream: its checkpoint location and batch number.
+
+    Micro-batch numbers restart from zero for a new checkpoint, so the
+    number alone could collide with batches of an earlier stream that wrote
+    to the same output folder.
+    """
+    return f"{checkpoint.rstrip('/')}#{batch_id}"
+
+
+def _apply_board_changes(store: TableStore, checkpoint: str):
     def apply(changes: DataFrame, batch_id: int) -> None:
         def step(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
             typed = changes.select(
@@ -138,7 +148,7 @@ def _apply_board_changes(store: TableStore):
 
         changes.persist()
         try:
-            store.apply(str(batch_id), step)
+            store.apply(_batch_key(checkpoint, batch_id), step)
         finally:
             changes.unpersist()
 
@@ -162,7 +172,7 @@ def start_board_updates(typed: DataFrame, out: str, checkpoint: str, available_n
     )
     store = board_store(typed.sparkSession, out)
     writer = changes.writeStream.option("checkpointLocation", checkpoint).outputMode("update").foreachBatch(
-        _apply_board_changes(store)
+        _apply_board_changes(store, checkpoint)
     )
     return _trigger(writer, available_now).start()
 
@@ -204,7 +214,10 @@ def start_document_dedup(documents: DataFrame, out: str, checkpoint: str, availa
     store = document_store(documents.sparkSession, out)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store.apply(str(batch_id), lambda tables: {"documents": batch.select("match_id", "region", "fetched_at", "value")})
+        store.apply(
+            _batch_key(checkpoint, batch_id),
+            lambda tables: {"documents": batch.select("match_id", "region", "fetched_at", "value")},
+        )
 
     writer = firsts.writeStream.option("checkpointLocation", checkpoint).outputMode("append").foreachBatch(apply)
     return _trigger(writer, available_now).start()
@@ -245,7 +258,7 @@ def start_hourly_counts(lines: DataFrame, out: str, checkpoint: str, available_n
             kept = tables["hourly"].join(updated.select("window_start"), ["window_start"], "left_anti")
             return {"hourly": kept.unionByName(updated.select(*[c.split()[0] for c in HOURLY_COUNTS_SCHEMA.split(", ")]))}
 
-        store.apply(str(batch_id), step)
+        store.apply(_batch_key(checkpoint, batch_id), step)
 
     writer = counts.writeStream.option("checkpointLocation", checkpoint).outputMode("update").foreachBatch(apply)
     return _trigger(writer, available_now).start()
