@@ -7,7 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autobattle.functions.time import utc_day_of_timestamp
 from autobattle.operators import boards as board_ops
 from autobattle.plans import crawl
 from autobattle.operators.documents import parse_documents
@@ -15,7 +14,7 @@ from autobattle.operators.prediction import predict_boards
 from autobattle.session import materialize, new_work_path
 from autobattle.sources.board_files import format_board_line
 from autobattle.sources.history_files import ladder_position, ladder_region, read_history_text
-from autobattle.sources.table_store import TableStore
+from autobattle.sources.table_store import TableStore, day_batches
 from autobattle.sources.tables import read_table
 from autobattle.sources.text_sink import read_partitioned_lines, write_partitioned_lines
 from autobattle.sources.user_boards import scan_user_board
@@ -52,11 +51,9 @@ def sink_match_history_to(spark: SparkSession, history_lines: DataFrame, path: s
         "line_no",
         "value",
     ).where(F.col("region").isNotNull())
-    with_day = ladder.select("*", utc_day_of_timestamp(F.col("crawled_at")).cast("string").alias("day"))
-    days = sorted(r.day for r in with_day.select("day").distinct().collect())
-    for day in days:
-        batch = latest_version_lines(with_day.where(F.col("day") == day), ["region", "position"])
-        write_partitioned_lines(batch, path, ["region", "position"], ["line_no"])
+    for _, batch in day_batches(ladder, "crawled_at", "history-versions"):
+        write_partitioned_lines(latest_version_lines(batch, ["region", "position"]), path, ["region", "position"],
+                                ["line_no"])
     back = read_partitioned_lines(spark, path)
     return back.select("region", F.col("position").cast("int").alias("position"), "line_no", "value")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from autobattle.operators import boards as board_ops
 from autobattle.operators.documents import parse_documents
 from autobattle.session import materialize, new_work_path
-from autobattle.sources.table_store import TableStore, day_batches, rows_of_day
+from autobattle.sources.table_store import TableStore, day_batches
 from autobattle.sources.tables import read_table
 
 DOCUMENT_STORE_SCHEMA = (
@@ -65,8 +65,7 @@ def merge_document_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
 def merge_match_documents_into(spark: SparkSession, match_documents: DataFrame, store_path: str) -> DataFrame:
     """Apply landings in daily batches, oldest first, and return the store."""
     store = TableStore(spark, store_path, replace={"documents": DOCUMENT_STORE_SCHEMA})
-    for day in day_batches(match_documents, "fetched_at"):
-        batch = rows_of_day(match_documents, "fetched_at", day)
+    for day, batch in day_batches(match_documents, "fetched_at", "document-landings"):
         store.apply(day, lambda t, b=batch: {"documents": merge_document_batch(t["documents"], b)})
     return store.read("documents")
 
@@ -123,11 +122,7 @@ def upsert_summoners_into(
     ``batch_id``, or with ``by_day`` as one batch per UTC fetch day.
     """
     store = TableStore(spark, store_path, replace={"summoners": SUMMONER_STORE_SCHEMA})
-    batches = (
-        [(day, rows_of_day(summoners, "fetched_at", day)) for day in day_batches(summoners, "fetched_at")]
-        if by_day
-        else [(batch_id, summoners)]
-    )
+    batches = day_batches(summoners, "fetched_at", "player-fetches") if by_day else [(batch_id, summoners)]
     for bid, batch in batches:
         store.apply(bid, lambda t, b=batch: {"summoners": merge_summoner_batch(t["summoners"], b)})
     return store.read("summoners").drop("name_fetched_at")
@@ -169,8 +164,7 @@ def incremental_unit_stats_into(spark: SparkSession, history_lines: DataFrame, s
     store = TableStore(
         spark, store_path, replace={"stats": UNIT_STATS_SCHEMA}, append={"counted": COUNTED_BOARDS_SCHEMA}
     )
-    for day in day_batches(history_lines, "crawled_at"):
-        batch = rows_of_day(history_lines, "crawled_at", day)
+    for day, batch in day_batches(history_lines, "crawled_at", "history-arrivals"):
         store.apply(day, lambda t, b=batch: count_new_boards(t, b))
     return store.read("stats")
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autobattle.functions.time import utc_day_of_timestamp
+from autobattle.session import new_work_path
 
 LOG_SCHEMA = "batch_id string, version bigint, token string"
 
@@ -116,14 +117,18 @@ class TableStore:
         return True
 
 
-def day_batches(df: DataFrame, ts_col: str) -> list[str]:
-    """The UTC days present in ``ts_col``, oldest first, as batch ids.
+def day_batches(df: DataFrame, ts_col: str, name: str = "daily-batches") -> list[tuple[str, DataFrame]]:
+    """Split ``df`` into one batch per UTC day of ``ts_col``, oldest first.
 
-    One entry per day, so the list is small whatever the data size.
+    The input is written once under the work root, partitioned by day, so
+    each batch reads only its own partition instead of scanning and
+    filtering the whole input once per day.  Returns ``(day, rows)`` pairs;
+    the list has one entry per day, so it is small whatever the data size.
     """
-    days = df.select(utc_day_of_timestamp(F.col(ts_col)).cast("string").alias("d")).distinct()
-    return sorted(r.d for r in days.collect())
-
-
-def rows_of_day(df: DataFrame, ts_col: str, day: str) -> DataFrame:
-    return df.where(utc_day_of_timestamp(F.col(ts_col)) == F.lit(day).cast("date"))
+    spark = df.sparkSession
+    day = F.concat(F.lit("d"), F.date_format(utc_day_of_timestamp(F.col(ts_col)), "yyyyMMdd"))
+    path = new_work_path(spark, name)
+    df.select("*", day.alias("_day")).write.partitionBy("_day").parquet(path)
+    staged = spark.read.parquet(path)
+    days = sorted(r._day for r in staged.select("_day").distinct().collect())
+    return [(f"{d[1:5]}-{d[5:7]}-{d[7:9]}", staged.where(F.col("_day") == d).drop("_day")) for d in days]
