@@ -223,3 +223,20 @@ def test_augment_statistics(spark, odd_dir, participants):
     for a, ps in per.items():
         assert got[a].picks == len(ps)
         assert got[a].avg_placement == pytest.approx(sum(ps) / len(ps))
+
+
+def test_distinct_player_estimates(spark, odd_dir, landed):
+    players = defaultdict(set)
+    matches = defaultdict(set)
+    for r, doc in landed:
+        matches[r.region].add(doc["metadata"]["match_id"])
+        players[r.region].update(p.get("puuid") for p in doc["info"]["participants"] if p.get("puuid") is not None)
+    got = {r.region: r for r in approx.approx_distinct_players(spark, odd_dir).collect()}
+    assert set(got) == {g for g, ps in players.items() if ps}
+    for region, r in got.items():
+        exact = len(players[region])
+        assert abs(r.players_estimate - exact) <= 0.05 * exact
+        assert r.matches == len(matches[region])
+    top = approx.approx_top_units(spark, odd_dir).orderBy("rank").collect()
+    assert [r.rank for r in top] == list(range(1, len(top) + 1))
+    assert all(a.count_estimate >= b.count_estimate for a, b in zip(top, top[1:]))
