@@ -8,7 +8,8 @@ U+00A0.  Spark's JSON reader already accepts single-quoted strings and the
 expressions that never look inside string contents:
 
 * bare ``True``/``False``/``None`` outside strings become JSON literals;
-* ``\\xNN`` escapes become ``\\u00NN``.
+* ``\\xNN`` escapes become ``\\u00NN``, and ``\\UNNNNNNNN`` escapes become
+  ``\\uNNNN`` or a UTF-16 surrogate pair of them.
 
 Later crawls landed real JSON, which passes through unchanged.
 """
@@ -45,6 +46,30 @@ def _bare_word_pattern(word: str) -> str:
 
 # An ``\x`` escape preceded by an even number of backslashes.
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x"
+# An ``\U`` escape (eight hex digits) preceded by an even number of backslashes.
+_ASTRAL_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\U([0-9a-fA-F]{8})"
+
+
+def _utf16_escape(hex_digits: Column) -> Column:
+    """``\\uXXXX`` (or a surrogate pair of them) for a code point, as regex replacement text."""
+    cp = F.conv(hex_digits, 16, 10).cast("long")
+    offset = cp - F.lit(0x10000)
+    high = F.lit(0xD800) + F.floor(offset / 1024)
+    low = F.lit(0xDC00) + F.pmod(offset, F.lit(1024))
+    return F.when(cp < 0x10000, F.format_string("\\\\u%04x", cp)).otherwise(
+        F.format_string("\\\\u%04x\\\\u%04x", high, low)
+    )
+
+
+def _rewrite_astral_escapes(text: Column) -> Column:
+    """Replace each distinct ``\\U`` escape by its JSON UTF-16 escape(s)."""
+    codes = F.array_distinct(F.regexp_extract_all(text, F.lit(_ASTRAL_ESCAPE), 2))
+    prefix = F.lit(r"(?<!\\)((?:\\\\)*+)\\U")
+    return F.aggregate(
+        codes,
+        text,
+        lambda acc, code: F.regexp_replace(acc, F.concat(prefix, code), F.concat(F.lit("$1"), _utf16_escape(code))),
+    )
 
 
 def python_literal_to_json(text: Column) -> Column:
@@ -61,7 +86,10 @@ def python_literal_to_json(text: Column) -> Column:
         rewritten = F.regexp_replace(out, F.lit(_bare_word_pattern(word)), F.lit("$1" + literal))
         out = F.when(F.instr(text, word) > 0, rewritten).otherwise(out)
     unescaped = F.regexp_replace(out, F.lit(_HEX_ESCAPE), F.lit(r"$1\\u00"))
-    return F.when(F.instr(text, "\\x") > 0, unescaped).otherwise(out)
+    out = F.when(F.instr(text, "\\x") > 0, unescaped).otherwise(out)
+    # Non-printable characters beyond the BMP are rare; only such rows pay
+    # for the per-row patterns.
+    return F.when(F.instr(text, "\\U") > 0, _rewrite_astral_escapes(out)).otherwise(out)
 
 
 def is_blank(text: Column) -> Column:

@@ -103,3 +103,15 @@ def test_file_names_give_region_and_position(spark):
     rows = scan_match_history(df).collect()
     assert (rows[0].region, rows[0].position) == ("na1", 12)
     assert (rows[1].region, rows[1].position) == (None, None)
+
+
+def test_python_escapes_become_the_same_characters(spark):
+    # Made-up values for the test: a non-printable astral character, an
+    # escaped backslash before a U, BMP and Latin-1 escapes, and a control byte.
+    trees = [
+        {"a": "x\U000e0001y\U0001F600", "b": "\\U000e0001", "c": "​\xa0", "d": True, "e": None},
+        {"a": "\U000e0001" * 2 + "\x07", "b": ["it's", 'say "hi"']},
+    ]
+    df = spark.createDataFrame([(repr(t),) for t in trees], "v string")
+    got = [json.loads(r.j) for r in df.select(to_strict_json(F.col("v")).alias("j")).collect()]
+    assert got == trees
