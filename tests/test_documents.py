@@ -12,8 +12,10 @@ from tests import brute
 
 
 @pytest.mark.parametrize("table", ["history_lines", "match_documents"])
-def test_defect_reasons_match_a_python_parser(spark, odd_dir, table):
-    parsed = parse_documents(read_table(spark, odd_dir, table)).select(
+@pytest.mark.parametrize("folder", ["odd", "small"])
+def test_defect_reasons_match_a_python_parser(spark, odd_dir, small_dir, table, folder):
+    tables = odd_dir if folder == "odd" else small_dir
+    parsed = parse_documents(read_table(spark, tables, table)).select(
         "value", "error", F.col("doc.match_id").alias("mid"), F.col("doc.participants").alias("parts")
     )
     rows = parsed.collect()
