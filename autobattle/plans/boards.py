@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 
 from autobattle.functions.units import character_name
 from autobattle.operators import boards as ops
+from autobattle.session import materialize
 from autobattle.plans.common import (
     history_unique_boards,
     history_unit_stats,
@@ -134,17 +135,21 @@ def board_size_by_placement(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def unit_pair_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean placement of boards fielding each pair of different characters.
-
-    Pairs are formed inside a board only (at most a handful of distinct
-    characters per board), then aggregated per pair with a map-side combine.
-    """
-    boards = landed_unique_boards(spark, tables_dir)
-    chars = boards.select(
+def _board_characters(boards: DataFrame) -> DataFrame:
+    """Each board's placement and its distinct short character names, sorted."""
+    return boards.select(
         "placement",
         F.array_sort(F.array_distinct(F.transform("units", lambda u: character_name(u["character_id"])))).alias("cs"),
     )
+
+
+def pair_stats(boards: DataFrame) -> DataFrame:
+    """Boards fielding each pair of different characters, and their mean placement.
+
+    Pairs are formed inside a board only (a board fields at most a dozen
+    distinct characters), then aggregated per pair with a map-side combine.
+    """
+    chars = _board_characters(boards)
     pairs = chars.select(
         "placement",
         F.explode(
@@ -162,3 +167,35 @@ def unit_pair_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.groupBy(F.col("pair.character_a").alias("character_a"), F.col("pair.character_b").alias("character_b")).agg(
         F.count(F.lit(1)).alias("boards"), F.avg("placement").alias("avg_placement")
     )
+
+
+def unit_pair_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean placement of boards fielding each pair of different characters."""
+    return pair_stats(landed_unique_boards(spark, tables_dir))
+
+
+def unit_synergy_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much better (lower) two characters place together than apart.
+
+    For each pair fielded together: boards and mean placement together,
+    each character's mean placement over all boards fielding it, and
+    ``lift = together - (alone_a + alone_b) / 2``; a negative lift means the
+    pair places better than its parts suggest.  The per-character side is
+    bounded by the character vocabulary.
+    """
+    boards = materialize(landed_unique_boards(spark, tables_dir), "synergy-boards")
+    pairs = pair_stats(boards)
+    per_char = _board_characters(boards).select("placement", F.explode("cs").alias("character"))
+    alone = per_char.groupBy("character").agg(F.avg("placement").alias("alone"))
+    a = alone.select(F.col("character").alias("character_a"), F.col("alone").alias("alone_a"))
+    b = alone.select(F.col("character").alias("character_b"), F.col("alone").alias("alone_b"))
+    joined = pairs.join(a, ["character_a"]).join(b, ["character_b"])
+    return joined.select(
+        "character_a",
+        "character_b",
+        "boards",
+        F.col("avg_placement").alias("together"),
+        "alone_a",
+        "alone_b",
+        (F.col("avg_placement") - (F.col("alone_a") + F.col("alone_b")) / 2).alias("lift"),
+    )

@@ -240,3 +240,20 @@ def test_distinct_player_estimates(spark, odd_dir, landed):
     top = approx.approx_top_units(spark, odd_dir).orderBy("rank").collect()
     assert [r.rank for r in top] == list(range(1, len(top) + 1))
     assert all(a.count_estimate >= b.count_estimate for a, b in zip(top, top[1:]))
+
+
+def test_synergy_lift(spark, odd_dir, landed_boards):
+    alone = defaultdict(list)
+    together = defaultdict(list)
+    for (mid, placement), b in landed_boards.items():
+        chars = sorted({brute.short_name(c) for c, _, _ in b[0]})
+        for c in chars:
+            alone[c].append(placement)
+        for a, c in combinations(chars, 2):
+            together[(a, c)].append(placement)
+    got = {(r.character_a, r.character_b): r for r in boards.unit_synergy_lift(spark, odd_dir).collect()}
+    assert set(got) == set(together)
+    for (a, c), ps in together.items():
+        want = sum(ps) / len(ps) - (sum(alone[a]) / len(alone[a]) + sum(alone[c]) / len(alone[c])) / 2
+        assert got[(a, c)].lift == pytest.approx(want)
+        assert got[(a, c)].boards == len(ps)
