@@ -25,7 +25,7 @@ from autobattle.session import materialize
 
 CAPACITY = 4096
 END_OF_TEXT = 1
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 ROWS_PER_SHARE = 1_000_000
 
 
@@ -243,6 +243,6 @@ def pack_pieces(pieces: DataFrame, id_col: str = "doc_id", capacity: int = CAPAC
 
 def packed_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
                      capacity: int = CAPACITY, end_id: int = END_OF_TEXT) -> DataFrame:
-    """Tokenise and pack: :func:`token_pieces`, stored once, with the places that `pack_pieces` gives them."""
+    """Tokenise and pack: :func:`token_pieces`, stored once, with the places that :func:`pack_pieces` gives."""
     pieces = materialize(token_pieces(docs, tokenizer_path, id_col, text_col, capacity, end_id), "token-pieces")
     return pack_pieces(pieces, id_col, capacity)
