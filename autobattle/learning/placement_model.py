@@ -11,7 +11,7 @@ placement range 1-8.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, Imputer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +42,9 @@ def fit_placement_model(train: DataFrame, path: str) -> PipelineModel:
     """Fit on ``train`` (participants with placement) and save the pipeline to ``path``."""
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="tokens", outputCol="units_vec", minDF=5.0),
-            VectorAssembler(inputCols=["level_f", "n_units_f", "units_vec"], outputCol="features"),
+            CountVectorizer(inputCol="tokens", outputCol="units_vec", minDF=1.0),
+            Imputer(inputCols=["level_f"], outputCols=["level_or_mean"]),
+            VectorAssembler(inputCols=["level_or_mean", "n_units_f", "units_vec"], outputCol="features"),
             LinearRegression(
                 featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0, maxIter=50
             ),
@@ -60,13 +61,10 @@ def fit_placement_model(train: DataFrame, path: str) -> PipelineModel:
 def score_boards(participants: DataFrame, path: str) -> DataFrame:
     """Score participants with the saved model; prediction clipped to 1-8.
 
-    A participant without a level is scored at the training data's typical
-    level by the model's handling of the assembled vector (NULL level is
-    replaced by 0 and the board's units still count).
+    A participant without a level is scored at the training data's mean level.
     """
     model = PipelineModel.load(path)
-    feats = board_features(participants).withColumn("level_f", F.coalesce("level_f", F.lit(0.0)))
-    scored = model.transform(feats)
+    scored = model.transform(board_features(participants))
     return scored.select(
         "*", F.least(F.greatest(F.col("prediction"), F.lit(1.0)), F.lit(8.0)).alias("clipped")
     )

@@ -86,9 +86,12 @@ def _score_moves(partials: DataFrame, rarity_w, tier_w, moves) -> dict[int, tupl
     return {r.id: (r.mae, r.k) for r in scored.collect()}
 
 
-def tune_weights(boards: DataFrame, stats: DataFrame, max_steps: int = 6) -> DataFrame:
+def tune_weights(boards: DataFrame, stats: DataFrame, least_gain: float = 1e-4) -> DataFrame:
     """Greedy search over 8 rarity weights and 4 tier weights.
 
+    Each step scores all moves of a single weight and takes the best, until none
+    lowers the error by ``least_gain``.
+
     A move must keep at least as many boards predictable as the defaults, so
     the search cannot win by switching hard boards off.  Returns one row per
     weight: parameter, index, value_default, value_tuned, and the mean
@@ -99,19 +102,20 @@ def tune_weights(boards: DataFrame, stats: DataFrame, max_steps: int = 6) -> Dat
     default_r = [a * b for a, b in zip(d.rarity_weights, d.rarity_factors)]
     rarity, tier = list(default_r), list(d.tier_factors)
     base_mae = best_mae = base_k = None
-    for _ in range(max_steps):
+    while True:
         moves = _moves(rarity, tier)
         scores = _score_moves(_board_partials(sums, rarity, tier), rarity, tier, moves)
         if base_mae is None:
             base_mae, base_k = scores[-1]
             best_mae = base_mae
-        best = None
+        best, least = None, None if best_mae is None else best_mae - least_gain
         for i, (kind, idx, new) in enumerate(moves):
             mae, k = scores[i]
-            if mae is not None and best_mae is not None and k >= base_k and mae < best_mae - 1e-12:
-                best_mae, best = mae, (kind, idx, new)
+            if mae is not None and least is not None and k >= base_k and mae < least:
+                least, best = mae, (kind, idx, new)
         if best is None:
             break
+        best_mae = least
         kind, idx, new = best
         (rarity if kind == "r" else tier)[idx] = new
     spark = boards.sparkSession

@@ -43,21 +43,6 @@ def _bad_participant(p: Column) -> Column:
     return p.isNull() | p["placement"].isNull() | p["units"].isNull()
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy parsing at least one task per core.
-
-    Large inputs already arrive in many splits and are left alone; a small
-    table stored in few row groups would otherwise be parsed by one or two
-    tasks while the other cores idle.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def parse_documents(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Append typed document columns and a defect reason to ``df``.
 
@@ -71,7 +56,6 @@ def parse_documents(df: DataFrame, value_col: str = "value") -> DataFrame:
     The JSON read sits inside a generator so that filters on its result are
     not pushed below it and the document is parsed exactly once.
     """
-    df = spread_for_parsing(df)
     text = F.col(value_col)
     wrapped = F.concat(F.lit('{"doc": '), python_literal_to_json(text), F.lit(', "complete": 1}'))
     parsed = F.when(~is_blank(text), F.from_json(wrapped, WRAPPED_DOCUMENT, JSON_READ_OPTIONS))

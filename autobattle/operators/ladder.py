@@ -52,16 +52,10 @@ def ladder_movement(snapshots: DataFrame) -> DataFrame:
     response), so the window never sees the entries; the entries of the
     previous snapshot are then joined by summoner id.
     """
-    w = Window.partitionBy("region").orderBy("fetched_at", "snapshot_id")
+    # Snapshots landed at the same instant are not earlier ones: the frame ends just before it.
+    earlier = Window.partitionBy("region").orderBy(F.unix_micros("fetched_at")).rangeBetween(Window.unboundedPreceding, -1)
     prev = snapshots.select(
-        "snapshot_id",
-        F.lag("fetched_at").over(w).alias("_prev_at"),
-        F.lag("snapshot_id").over(w).alias("prev_snapshot_id"),
-        "fetched_at",
-    ).select(
-        "snapshot_id",
-        # A snapshot landed at the same instant is not an earlier one.
-        F.when(F.col("_prev_at") < F.col("fetched_at"), F.col("prev_snapshot_id")).alias("prev_snapshot_id"),
+        "snapshot_id", F.max(F.struct("fetched_at", "snapshot_id")).over(earlier)["snapshot_id"].alias("prev_snapshot_id")
     )
     entries = ladder_positions(snapshots)
     first_seen = entries.groupBy("snapshot_id", "summoner_id").agg(

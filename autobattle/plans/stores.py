@@ -22,6 +22,18 @@ SUMMONER_STORE_SCHEMA = (
 UNIT_STATS_SCHEMA = "character string, rarity int, tier int, placement_sum bigint, n bigint, avg_placement double"
 COUNTED_BOARDS_SCHEMA = "match_id string, placement int, units array<struct<character_id:string,rarity:int,tier:int>>"
 
+# Digests of the landed rows that a store has taken in.
+APPLIED_ROWS_SCHEMA = "landed_row bigint"
+
+
+def new_rows(store: TableStore, rows: DataFrame) -> DataFrame:
+    """The rows that no earlier batch of the store held, with their digest ``landed_row``.
+
+    A row equal to one applied before is a replay, whatever else arrives with
+    it.  Equal rows that land together all count.
+    """
+    return rows.withColumn("landed_row", F.xxhash64(*rows.columns)).join(store.read("applied"), "landed_row", "left_anti")
+
 
 def _present(s: Column, value: Column) -> Column:
     """``value`` when the store side of a full outer join has the key, else NULL."""
@@ -63,10 +75,14 @@ def merge_document_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def merge_match_documents_into(spark: SparkSession, match_documents: DataFrame, store_path: str) -> DataFrame:
-    """Apply landings in daily batches, oldest first, and return the store."""
-    store = TableStore(spark, store_path, replace={"documents": DOCUMENT_STORE_SCHEMA})
-    for day, batch in day_batches(match_documents, "fetched_at", "document-landings"):
-        store.apply(day, lambda t, b=batch: {"documents": merge_document_batch(t["documents"], b)})
+    """Apply landings not seen before in daily batches, oldest first, and return the store."""
+    store = TableStore(
+        spark, store_path, replace={"documents": DOCUMENT_STORE_SCHEMA}, append={"applied": APPLIED_ROWS_SCHEMA}
+    )
+    for batch_id, batch in day_batches(new_rows(store, match_documents), "fetched_at", "document-landings"):
+        store.apply(batch_id, lambda t, b=batch: {
+            "documents": merge_document_batch(t["documents"], b), "applied": b.select("landed_row")
+        })
     return store.read("documents")
 
 
@@ -112,19 +128,27 @@ def merge_summoner_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def upsert_summoners_into(
-    spark: SparkSession, summoners: DataFrame, store_path: str, batch_id: str = "landing", by_day: bool = False
-) -> DataFrame:
-    """Merge player fetches into the keyed player table and return it.
+def upsert_summoners_into(spark: SparkSession, summoners: DataFrame, store_path: str, by_day: bool = False) -> DataFrame:
+    """Merge player fetches not seen before into the keyed player table and return it.
 
     The merge keeps the latest fetch per key, so it gives the same table as
-    merging row by row in fetch order.  The fetches arrive as one batch
-    ``batch_id``, or with ``by_day`` as one batch per UTC fetch day.
+    merging row by row in fetch order.  The fetches arrive as one batch, or
+    with ``by_day`` as one batch per UTC fetch day.
     """
-    store = TableStore(spark, store_path, replace={"summoners": SUMMONER_STORE_SCHEMA})
-    batches = day_batches(summoners, "fetched_at", "player-fetches") if by_day else [(batch_id, summoners)]
-    for bid, batch in batches:
-        store.apply(bid, lambda t, b=batch: {"summoners": merge_summoner_batch(t["summoners"], b)})
+    store = TableStore(
+        spark, store_path, replace={"summoners": SUMMONER_STORE_SCHEMA}, append={"applied": APPLIED_ROWS_SCHEMA}
+    )
+    rows = new_rows(store, summoners)
+    if by_day:
+        batches = day_batches(rows, "fetched_at", "player-fetches")
+    else:
+        rows = materialize(rows, "player-fetches")
+        n, checksum = rows.agg(F.count("*"), F.sum(F.col("landed_row").cast("decimal(38,0)"))).first()
+        batches = [(f"{n}-{checksum}", rows)] if n else []
+    for batch_id, batch in batches:
+        store.apply(batch_id, lambda t, b=batch: {
+            "summoners": merge_summoner_batch(t["summoners"], b), "applied": b.select("landed_row")
+        })
     return store.read("summoners").drop("name_fetched_at")
 
 
@@ -162,10 +186,11 @@ def incremental_unit_stats_into(spark: SparkSession, history_lines: DataFrame, s
     keys it newly counts) and the statistics, committed together per batch.
     """
     store = TableStore(
-        spark, store_path, replace={"stats": UNIT_STATS_SCHEMA}, append={"counted": COUNTED_BOARDS_SCHEMA}
+        spark, store_path, replace={"stats": UNIT_STATS_SCHEMA},
+        append={"counted": COUNTED_BOARDS_SCHEMA, "applied": APPLIED_ROWS_SCHEMA},
     )
-    for day, batch in day_batches(history_lines, "crawled_at", "history-arrivals"):
-        store.apply(day, lambda t, b=batch: count_new_boards(t, b))
+    for batch_id, batch in day_batches(new_rows(store, history_lines), "crawled_at", "history-arrivals"):
+        store.apply(batch_id, lambda t, b=batch: count_new_boards(t, b) | {"applied": b.select("landed_row")})
     return store.read("stats")
 
 

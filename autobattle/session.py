@@ -10,26 +10,23 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+_local_roots: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and job outputs.
 
     The cluster names it in ``spark.checkpoint.dir``.  Only a local session
-    without that setting gets a fresh folder of its own; a cluster session
-    without it is a configuration error, since a machine-local folder is not
-    visible to other executors.
+    without that setting gets a fresh folder, one per application; a cluster
+    session without it is a configuration error, since a machine-local folder
+    is not visible to other executors.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or _local_roots.get(context.applicationId)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_KEY} to a folder shared by all executors"
-            )
-        root = tempfile.mkdtemp(prefix="autobattle-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
+        root = _local_roots[context.applicationId] = tempfile.mkdtemp(prefix="autobattle-")
     return root.rstrip("/")
 
 

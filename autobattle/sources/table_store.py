@@ -122,13 +122,19 @@ def day_batches(df: DataFrame, ts_col: str, name: str = "daily-batches") -> list
 
     The input is written once under the work root, partitioned by day, so
     each batch reads only its own partition instead of scanning and
-    filtering the whole input once per day.  Returns ``(day, rows)`` pairs;
-    the list has one entry per day, so it is small whatever the data size.
+    filtering the whole input once per day.  Returns ``(batch_id, rows)``
+    pairs; the list has one entry per day, so it is small whatever the data
+    size.  A batch id names the day and its rows' count and checksum, so rows
+    that arrive late for a day make a new batch.
     """
     spark = df.sparkSession
     day = F.concat(F.lit("d"), F.date_format(utc_day_of_timestamp(F.col(ts_col)), "yyyyMMdd"))
     path = new_work_path(spark, name)
-    df.select("*", day.alias("_day")).write.partitionBy("_day").parquet(path)
-    staged = spark.read.parquet(path)
-    days = sorted(r._day for r in staged.select("_day").distinct().collect())
-    return [(f"{d[1:5]}-{d[5:7]}-{d[7:9]}", staged.where(F.col("_day") == d).drop("_day")) for d in days]
+    dated = df.select("*", day.alias("_day"), F.xxhash64(*df.columns).alias("_sum"))
+    dated.write.partitionBy("_day").parquet(path)
+    staged = spark.read.schema(dated.schema).parquet(path)  # without rows, no schema could be inferred
+    days = staged.groupBy("_day").agg(F.count("*").alias("n"), F.sum(F.col("_sum").cast("decimal(38,0)")).alias("sum"))
+    return [
+        (f"{r._day}-{r.n}-{r.sum}", staged.where(F.col("_day") == r._day).drop("_day", "_sum"))
+        for r in sorted(days.collect(), key=lambda r: r._day)
+    ]

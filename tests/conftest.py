@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -12,8 +11,6 @@ DATA_ROOT = os.environ["TEST_DATA_DIR"]
 def spark():
     session = local_session(cores=4, shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="autobattle-tests-"))
     yield session
     session.stop()
 

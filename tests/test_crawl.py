@@ -1,3 +1,4 @@
+import datetime as dt
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -131,3 +132,12 @@ def test_players_recent_count_limit(spark, odd_dir):
 def test_resume_beyond_every_ladder_is_empty(spark, small_dir):
     assert jobs.resume_from_position(spark, small_dir, 138).count() == 0
     assert jobs.resume_from_position(spark, small_dir, 2).agg(F.min("position")).collect()[0][0] == 2
+
+
+def test_snapshots_of_one_instant_share_their_previous_snapshot(spark):
+    schema = ("snapshot_id bigint, region string, fetched_at timestamp, tier string, "
+              "entries array<struct<summonerId:string,leaguePoints:int,wins:int,losses:int>>")
+    first, second = dt.datetime(2026, 1, 5), dt.datetime(2026, 1, 6)
+    rows = [(1, "na1", first, "T", [("a", 10, 1, 1)]), (2, "na1", second, "T", [("a", 15, 1, 1)]), (3, "na1", second, "T", [("a", 12, 1, 1)])]
+    got = ladder.ladder_movement(spark.createDataFrame(rows, schema)).collect()
+    assert {r.snapshot_id: r.points_change for r in got} == {1: None, 2: 5, 3: 2}

@@ -117,3 +117,12 @@ def test_python_escapes_become_the_same_characters(spark):
     df = spark.createDataFrame([(repr(t),) for t in trees], "v string")
     got = [json.loads(r.j) for r in df.select(to_strict_json(F.col("v")).alias("j")).collect()]
     assert got == trees
+
+
+def test_defective_documents_are_stored_in_the_quarantine_table(spark, odd_dir, tmp_path):
+    parsed = jobs.parsed_match_documents(spark, odd_dir)
+    path = str(tmp_path / "quarantine")
+    returned = jobs.quarantine_bad_documents_to(parsed, path)
+    stored = spark.read.parquet(path)
+    assert stored.count() == parsed.where("error is not null").count() > 0
+    assert returned.exceptAll(stored).isEmpty()

@@ -1,3 +1,4 @@
+import datetime as dt
 import tempfile
 from collections import defaultdict
 
@@ -191,3 +192,34 @@ def test_text_folders_round_trip(spark, small_dir, tmp_path):
     want = outputs.flatten_histories_to(spark, lines, fresh("flat-table"), on_error="skip")
     assert flat.count() == want.count()
     assert {r.line for r in flat.collect()} == {r.line for r in want.collect()}
+
+
+def test_rows_that_arrive_late_for_an_applied_day_enter_the_document_store(spark):
+    schema = "match_id string, region string, fetched_at timestamp, value string"
+    early = [("NA1_1", "na1", dt.datetime(2026, 1, 5, 1), "{}")]
+    late = [("NA1_2", "na1", dt.datetime(2026, 1, 5, 2), "{}"), ("NA1_1", "na1", dt.datetime(2026, 1, 5, 3), "{'a': 1}")]
+    path = fresh("late-documents")
+    for rows, want in ((early, {"NA1_1": 1}), (early + late, {"NA1_1": 2, "NA1_2": 1}), (early + late, {"NA1_1": 2, "NA1_2": 1})):
+        got = stores.merge_match_documents_into(spark, spark.createDataFrame(rows, schema), path)
+        assert {r.match_id: r.landings for r in got.collect()} == want
+
+
+def test_a_second_landing_of_player_fetches_updates_the_store(spark):
+    schema = ("puuid string, region string, summoner_id string, name string, summoner_level int, "
+              "revision_date timestamp, fetched_at timestamp")
+    day = dt.datetime(2026, 1, 5)
+    old, new = ("p", "na1", "s", "Old", 30, day, day), ("p", "na1", "s", "New", 31, day, day + dt.timedelta(days=1))
+    path = fresh("later-fetches")
+    for rows, want in (([old], ("Old", 1)), ([new], ("New", 2)), ([old, new], ("New", 2))):
+        got = stores.upsert_summoners_into(spark, spark.createDataFrame(rows, schema), path).collect()
+        assert [(r.name, r.fetches) for r in got] == [want]
+
+
+def test_late_history_lines_are_counted_once(spark, odd_dir):
+    lines = read_table(spark, odd_dir, "history_lines")
+    first = lines.where("line_no % 2 = 0")
+    path = fresh("late-lines")
+    stores.incremental_unit_stats_into(spark, first, path)
+    both = stores.incremental_unit_stats_into(spark, lines, path)
+    whole = stores.incremental_unit_stats_into(spark, lines, fresh("all-lines"))
+    assert both.agg({"n": "sum"}).first()[0] == whole.agg({"n": "sum"}).first()[0]
