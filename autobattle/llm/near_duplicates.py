@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from autobattle.llm.linking import components, link_by_leaders, shared_keys
@@ -27,6 +27,7 @@ BANDS = 24
 BAND_ROWS = 5
 SIMILARITY = 0.8
 TEXTS_AT_ONCE = 200
+MARKS = 2**24
 
 
 def dart_signatures(regions: np.ndarray, offsets: np.ndarray, coordinates: int,
@@ -98,16 +99,44 @@ def _signed(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Iterato
             )
 
 
-def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            part = batch.slice(at, TEXTS_AT_ONCE)
-            values, offsets = _sets(part["text"].to_pylist())
-            values = (values >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            yield pa.record_batch(
-                [part["id"], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))],
-                names=["id", "elements"],
-            )
+def _mark(id_col: str) -> Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(MARKS))
+
+
+def _marked(ids: DataFrame) -> np.ndarray:
+    """A bitmap of the ids' hashes, of ``MARKS`` bits however many ids there are."""
+    rows = ids.select((_mark("id") + 1).alias("m")).groupBy(F.bitmap_bucket_number("m").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("m")).alias("bits")
+    )
+    bits = np.zeros((MARKS // 32768, 4096), np.uint8)
+    for part, found in rows.collect():
+        bits[part - 1] = np.frombuffer(found, np.uint8)
+    return np.unpackbits(bits, bitorder="little").astype(bool)
+
+
+def _elements_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``(id, elements)`` of the documents in ``ids``: their weighted shingles as distinct numbers.
+
+    The bitmap leaves out most other documents before anything is moved; the join
+    then removes those that only share a hash.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(_marked(ids)))
+
+    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.unpackbits(wanted.value).astype(bool)
+        for batch in batches:
+            batch = batch.filter(pa.array(marked[batch["mark"].to_numpy()]))
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                values, offsets = _sets(part["text"].to_pylist())
+                values = (values >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                yield pa.record_batch(
+                    [part["id"], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))],
+                    names=["id", "elements"],
+                )
+
+    found = docs.where("id is not null and text is not null").select("id", "text", _mark("id").alias("mark"))
+    return found.mapInArrow(elements, "id long, elements array<int>").join(ids, "id", "left_semi")
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -133,11 +162,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     )
     keys = texts.where("k0 is not null").select(F.col("original").alias("id"), F.explode(F.array(*names)).alias("key"))
     shared = materialize(shared_keys(keys), "band-keys")
-    elements = materialize(
-        source.join(shared.select("id").distinct(), "id", "left_semi").mapInArrow(_elements, "id long, elements array<int>"),
-        "shingles",
-    )
-    # An original links to its copies, so that repeated ids join classes too.
+    elements = materialize(_elements_of(source, shared.select("id").distinct()), "shingles")
     links = link_by_leaders(shared, elements, threshold)
     classes = components(links)
     copies = signed.select("id", "h1", "h2").join(texts.select("h1", "h2", "original"), ["h1", "h2"])
