@@ -127,8 +127,8 @@ def flatten_histories_to(spark: SparkSession, history_lines: DataFrame, out: str
     """Turn raw history files into typed boards and board files.
 
     Writes ``<out>/defects`` (file, line, reason), ``<out>/boards`` (typed
-    boards as Parquet) and ``<out>/board_files`` (one text output per source
-    file).  Identical repeated rows count once.  Returns the typed boards.
+    boards as Parquet) and ``<out>/board_files`` (one text folder per source
+    file, whose versions are written by separate tasks).  Identical repeated rows count once.  Returns the typed boards.
     """
     # Copies share (file_name, crawled_at, line_no); dropping them after the
     # parse shuffles the narrow typed rows instead of the raw text.
@@ -139,7 +139,7 @@ def flatten_histories_to(spark: SparkSession, history_lines: DataFrame, out: str
     rows.write.parquet(f"{out}/boards")
     boards = spark.read.parquet(f"{out}/boards")
     write_partitioned_lines(boards, f"{out}/board_files", ["file_name"], ["crawled_at", "line_no", "placement"],
-                            value_col="line", dynamic=False)
+                            value_col="line", dynamic=False, spread_by=["crawled_at"])
     return boards
 
 

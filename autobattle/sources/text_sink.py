@@ -15,16 +15,19 @@ def write_partitioned_lines(
     order_cols: Sequence[str] = (),
     value_col: str = "value",
     dynamic: bool = True,
+    spread_by: Sequence[str] = (),
 ) -> None:
     """Write ``value_col`` as text lines, one output folder per partition value.
 
     Rows of one partition go to one task, in ``order_cols`` order, so each
-    output holds exactly one file whose lines follow that order.  With
+    output holds exactly one file whose lines follow that order.  A partition
+    too large for one task is dealt out by ``spread_by`` columns as well; its
+    folder then holds several files, each in order.  With
     ``dynamic`` overwrite only the partitions present in ``df`` are replaced;
     all others survive the write.
     """
     parts = list(partition_cols)
-    ordered = df.repartition(*parts).sortWithinPartitions(*parts, *order_cols)
+    ordered = df.repartition(*parts, *spread_by).sortWithinPartitions(*parts, *order_cols)
     writer = ordered.select(*parts, F.col(value_col).alias("value")).write
     if dynamic:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
