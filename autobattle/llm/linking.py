@@ -3,18 +3,20 @@
 Items are longs with a set of elements each; two items are similar if the
 Jaccard similarity of their sets reaches a threshold.  A key that many items
 share never yields all of their pairs: each item is compared with the key's
-leader only, and those unlike the leader are dealt out to narrower keys.
+leader and to the leaders of ever narrower keys.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from autobattle.session import materialize
 
+NARROWER, NARROWEST = 6, 48  # steps of the first round, and at most
+
 
 def jaccard(left: str, right: str):
     """Jaccard similarity of two array columns that hold no value twice."""
@@ -28,6 +30,11 @@ def shared_keys(keys: DataFrame) -> DataFrame:
     return keys.join(counts, "key").select("key", "id", "n")
 
 
+def _least_hash(seed: int) -> Column:
+    """The least hash of an item's elements under the seed's own hash function."""
+    return F.array_min(F.transform("elements", lambda x: F.xxhash64(x, F.lit(seed))))
+
+
 def link_by_leaders(shared: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
     """Verified links ``(a, b)`` between items that share a key.
 
@@ -35,35 +42,44 @@ def link_by_leaders(shared: DataFrame, elements: DataFrame, threshold: float) ->
     ``(id, elements)``.  The leader of a key is the item that meets the most
     others over all its keys: of an original and its edited copies that is the
     original, which is nearer to every copy than the copies are to each other.
-    The items unlike it share a narrower key in the next round if the least hash
-    of their elements agrees too, which similar items do with a probability of
-    their similarity; unlike ones part, so a large mixed key takes few rounds.
-    Rounds end when no items share a key or a whole round finds no further link.
+    Each key is also narrowed step by step by a least hash of the items'
+    elements, and every narrower key has a leader too: similar items stay
+    together with a probability of their similarity, and unlike ones part.
+    There are more such steps in every further round, which has fewer items.
+    Items unlike all the leaders they met go on to a further round.
+    Rounds end when none are left or a whole round finds no further link.
     """
     reach = shared.groupBy("id").agg(F.sum("n").alias("reach"))
-    rest = materialize(shared.select("key", "id").join(reach, "id"), "shared-keys")
+    rest = shared.select("key", "id").join(reach, "id")
     links, turn = [], 0
     while True:
-        turn += 1
-        leaders = rest.groupBy("key").agg(
+        depth = min(NARROWER * 2**turn, NARROWEST)
+        hashes = range(turn * NARROWEST + 1, turn * NARROWEST + depth + 1)
+        parts = [_least_hash(h) for h in hashes]
+        keyed = rest.join(elements.select("id", F.array(*parts).alias("parts")), "id")
+        groups = [F.xxhash64("key", F.slice("parts", 1, j)) for j in range(depth + 1)]
+        members = materialize(keyed.select("id", "reach", F.posexplode(F.array(*groups)).alias("level", "key")), "shared-keys")
+        leaders = members.groupBy("key").agg(
             F.max(F.struct("reach", (-F.col("id")).alias("id"))).alias("top"), F.count("*").alias("n")
         ).where("n > 1").select("key", (-F.col("top.id")).alias("leader"))
-        met = rest.join(leaders, "key").where("id != leader")
-        pairs = met.select("leader", "id").distinct()
-        part = F.array_min(F.transform("elements", lambda x: F.xxhash64(x, F.lit(turn))))
+        met = members.join(leaders, "key").where("id != leader")
         checked = materialize(
-            pairs.join(elements, "id")
+            met.select("leader", "id").distinct().join(elements, "id")
             .join(elements.select(F.col("id").alias("leader"), F.col("elements").alias("of_leader")), "leader")
-            .select("leader", "id", (jaccard("elements", "of_leader") >= threshold).alias("similar"), part.alias("part")),
+            .select("leader", "id", (jaccard("elements", "of_leader") >= threshold).alias("similar")),
             "checked-pairs",
         )
         found = {r["similar"]: r["count"] for r in checked.groupBy("similar").count().collect()}
         links.append(checked.where("similar").select(F.col("leader").alias("a"), F.col("id").alias("b")))
         if not found.get(True) or not found.get(False):
             return reduce(DataFrame.unionByName, links)
-        unlike = checked.where("not similar").select("leader", "id", "part")
-        narrower = met.join(unlike, ["leader", "id"]).select(F.xxhash64("key", "part").alias("key"), "id", "reach")
-        rest = materialize(narrower, "unlike-leader")
+        unlinked = checked.groupBy("id").agg(F.max("similar").alias("linked")).where("not linked")
+        narrowest = met.where(F.col("level") == depth).select("key", "id", "reach")
+        rest = materialize(narrowest.join(unlinked, "id", "left_semi"), "unlike-leaders")
+        if rest.isEmpty():
+            return reduce(DataFrame.unionByName, links)
+        elements = materialize(elements.join(rest.select("id").distinct(), "id", "left_semi"), "elements-left")
+        turn += 1
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -102,13 +102,25 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 F.array_distinct("elements").alias("elements")),
         "paragraphs",
     )
-    keys = paragraphs.select("id", F.explode(F.array(*(_band_key(b) for b in range(bands_for(threshold, recall))))).alias("key"))
+    bands = bands_for(threshold, recall)
+    copies = paragraphs.select("id", F.xxhash64("elements").alias("h1"), F.hash("elements").alias("h2"), "elements")
+    distinct = materialize(
+        copies.select("id", "h1", "h2", *(_band_key(b).alias(f"k{b}") for b in range(bands)))
+        .groupBy("h1", "h2").agg(F.min("id").alias("original"), F.count("*").alias("copies"), *(F.min(f"k{b}").alias(f"k{b}") for b in range(bands))),
+        "distinct-paragraphs",
+    )
+    keys = distinct.select(F.col("original").alias("id"), F.explode(F.array(*(f"k{b}" for b in range(bands)))).alias("key"))
     shared = materialize(shared_keys(keys), "paragraph-keys")
     alike = materialize(
-        paragraphs.join(shared.select("id").distinct(), "id", "left_semi"), "paragraphs-alike"
+        paragraphs.select("id", "elements").join(shared.select("id").distinct(), "id", "left_semi"), "paragraphs-alike"
+    )
+    near = materialize(components(link_by_leaders(shared, alike, threshold)), "paragraph-classes")
+    grouped = distinct.join(near.withColumnRenamed("id", "original"), "original", "left").where("copies > 1 or component is not null")
+    classes = (
+        copies.drop("elements").join(grouped.select("h1", "h2", F.coalesce("component", "original").alias("component")), ["h1", "h2"])
+        .select("id", "component")
     )
-    classes = components(link_by_leaders(shared, alike.select("id", "elements"), threshold))
-    places = alike.select("id", "doc", "first_word", "words")
+    places = paragraphs.select("id", "doc", "first_word", "words")
     kept = places.select(F.col("id").alias("component"), F.col("doc").alias("kept"))
     repeated = classes.where("id != component").join(kept, "component").join(places, "id")
     by_place = Window.partitionBy("doc").orderBy("first_word")
