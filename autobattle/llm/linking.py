@@ -45,23 +45,28 @@ def link_by_leaders(shared: DataFrame, elements: DataFrame, threshold: float) ->
     Each key is also narrowed step by step by a least hash of the items'
     elements, and every narrower key has a leader too: similar items stay
     together with a probability of their similarity, and unlike ones part.
+    A key of two items needs none, since its leader meets the other one.
     There are more such steps in every further round, which has fewer items.
     Items unlike all the leaders they met go on to a further round.
     Rounds end when none are left or a whole round finds no further link.
     """
     reach = shared.groupBy("id").agg(F.sum("n").alias("reach"))
-    rest = shared.select("key", "id").join(reach, "id")
+    rest = shared.join(reach, "id")
     links, turn = [], 0
     while True:
         depth = min(NARROWER * 2**turn, NARROWEST)
         hashes = range(turn * NARROWEST + 1, turn * NARROWEST + depth + 1)
         parts = [_least_hash(h) for h in hashes]
-        keyed = rest.join(elements.select("id", F.array(*parts).alias("parts")), "id")
+        crowded = rest.where("n > 2").join(elements.select("id", F.array(*parts).alias("parts")), "id")
         groups = [F.xxhash64("key", F.slice("parts", 1, j)) for j in range(depth + 1)]
-        members = materialize(keyed.select("id", "reach", F.posexplode(F.array(*groups)).alias("level", "key")), "shared-keys")
+        members = materialize(
+            crowded.select("id", "reach", F.posexplode(F.array(*groups)).alias("level", "key"))
+            .union(rest.where("n = 2").select("id", "reach", F.lit(0), "key")),
+            "shared-keys",
+        )
         leaders = members.groupBy("key").agg(
             F.max(F.struct("reach", (-F.col("id")).alias("id"))).alias("top"), F.count("*").alias("n")
-        ).where("n > 1").select("key", (-F.col("top.id")).alias("leader"))
+        ).where("n > 1").select("key", "n", (-F.col("top.id")).alias("leader"))
         met = members.join(leaders, "key").where("id != leader")
         checked = materialize(
             met.select("leader", "id").distinct().join(elements, "id")
@@ -74,7 +79,7 @@ def link_by_leaders(shared: DataFrame, elements: DataFrame, threshold: float) ->
         if not found.get(True) or not found.get(False):
             return reduce(DataFrame.unionByName, links)
         unlinked = checked.groupBy("id").agg(F.max("similar").alias("linked")).where("not linked")
-        narrowest = met.where(F.col("level") == depth).select("key", "id", "reach")
+        narrowest = met.where((F.col("level") == depth) & (F.col("n") > 2)).select("key", "id", "n", "reach")
         rest = materialize(narrowest.join(unlinked, "id", "left_semi"), "unlike-leaders")
         if rest.isEmpty():
             return reduce(DataFrame.unionByName, links)

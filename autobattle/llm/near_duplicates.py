@@ -16,10 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from autobattle.llm.linking import components, link_by_leaders, shared_keys
+from autobattle.llm.marks import bitmap, marked
 from autobattle.llm.words import Words, mix, numbered, shingles
 from autobattle.session import materialize
 
@@ -99,33 +100,17 @@ def _signed(batches: Iterator[pa.RecordBatch], bands: int, rows: int) -> Iterato
             )
 
 
-def _mark(id_col: str) -> Column:
-    return F.pmod(F.xxhash64(id_col), F.lit(MARKS))
-
-
-def _marked(ids: DataFrame) -> np.ndarray:
-    """A bitmap of the ids' hashes, of ``MARKS`` bits however many ids there are."""
-    rows = ids.select((_mark("id") + 1).alias("m")).groupBy(F.bitmap_bucket_number("m").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("m")).alias("bits")
-    )
-    bits = np.zeros((MARKS // 32768, 4096), np.uint8)
-    for part, found in rows.collect():
-        bits[part - 1] = np.frombuffer(found, np.uint8)
-    return np.unpackbits(bits, bitorder="little").astype(bool)
-
-
 def _elements_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``(id, elements)`` of the documents in ``ids``: their weighted shingles as distinct numbers.
 
     The bitmap leaves out most other documents before anything is moved; the join
     then removes those that only share a hash.
     """
-    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(_marked(ids)))
+    wanted = docs.sparkSession.sparkContext.broadcast(bitmap(ids.select(F.xxhash64("id")), MARKS))
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked = np.unpackbits(wanted.value).astype(bool)
         for batch in batches:
-            batch = batch.filter(pa.array(marked[batch["mark"].to_numpy()]))
+            batch = batch.filter(pa.array(marked(wanted.value, batch["hash"].to_numpy())))
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 values, offsets = _sets(part["text"].to_pylist())
@@ -135,7 +120,7 @@ def _elements_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
                     names=["id", "elements"],
                 )
 
-    found = docs.where("id is not null and text is not null").select("id", "text", _mark("id").alias("mark"))
+    found = docs.where("id is not null and text is not null").select("id", "text", F.xxhash64("id").alias("hash"))
     return found.mapInArrow(elements, "id long, elements array<int>").join(ids, "id", "left_semi")
 
 

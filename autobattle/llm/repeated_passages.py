@@ -16,10 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from autobattle.llm.linking import components, link_by_leaders, shared_keys
+from autobattle.llm.marks import bitmap, marked
 from autobattle.llm.words import Words, mix, shingles
 from autobattle.session import materialize
 
@@ -28,6 +29,7 @@ RECALL = 0.95
 BREAK_REACH = 6
 PASSAGE_WORDS = 16
 TEXTS_AT_ONCE = 200
+MARKS = 2**27
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -58,30 +60,55 @@ def paragraph_breaks(hashes: np.ndarray, offsets: np.ndarray, reach: int = BREAK
     return np.flatnonzero(start | least)
 
 
-def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class Paragraphs:
+    """The paragraphs of a batch of texts, with their shingles and band keys."""
+
+    def __init__(self, texts: list[str | None], bands: int):
+        words = Words(texts)
+        starts = paragraph_breaks(words.hashes, words.offsets)
+        stops = np.append(starts, len(words.hashes))
+        self.owner = np.searchsorted(words.offsets, starts, side="right") - 1
+        self.first_word = (starts - words.offsets[self.owner]).astype(np.int32)
+        self.words = np.diff(stops).astype(np.int32)
+        self.values, self.offsets = shingles(words.hashes, stops)
+        # A band's key is the least hash under its own hash function.
+        self.keys = [
+            np.minimum.reduceat(mix(self.values + seed), self.offsets[:-1]) if len(starts) else self.values
+            for seed in mix(np.arange(1, bands + 1))
+        ]
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            part = batch.slice(at, TEXTS_AT_ONCE)
-            words = Words(part["text"].to_pylist())
-            starts = paragraph_breaks(words.hashes, words.offsets)
-            owner = np.searchsorted(words.offsets, starts, side="right") - 1
-            stops = np.append(starts, len(words.hashes))
-            values, offsets = shingles(words.hashes, stops)
-            values = (values >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            yield pa.record_batch(
-                [
-                    part["id"].take(pa.array(owner)),
-                    pa.array((starts - words.offsets[owner]).astype(np.int32)),
-                    pa.array(np.diff(stops).astype(np.int32)),
-                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values)),
-                ],
-                names=["doc", "first_word", "words", "elements"],
-            )
-
-
-def _band_key(band: int) -> Column:
-    """The least hash of a paragraph's shingles under the band's own hash function."""
-    return F.array_min(F.transform("elements", lambda x: F.xxhash64(x, F.lit(-band - 1))))
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
+def _all_keys(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.RecordBatch]:
+    for part in _split(batches):
+        keys = Paragraphs(part["text"].to_pylist(), bands).keys
+        yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64))], names=["key"])
+
+
+def _paragraphs(batches: Iterator[pa.RecordBatch], bands: int, shared: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The paragraphs that have one of the ``shared`` keys, a bitmap."""
+    for part in _split(batches):
+        found = Paragraphs(part["text"].to_pylist(), bands)
+        kept = np.zeros(len(found.owner), bool)
+        for keys in found.keys:
+            kept |= marked(shared, keys)
+        values = (found.values >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        rows = pa.record_batch(
+            [
+                part["id"].take(pa.array(found.owner)),
+                pa.array(found.first_word),
+                pa.array(found.words),
+                pa.ListArray.from_arrays(pa.array(found.offsets, pa.int32()), pa.array(values)),
+                *(pa.array(keys.view(np.int64)) for keys in found.keys),
+            ],
+            names=["doc", "first_word", "words", "elements", *(f"k{b}" for b in range(bands))],
+        )
+        yield rows.filter(pa.array(kept))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = SIMILARITY,
@@ -94,22 +121,25 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     words and rows with a null id have no passages.  A row that repeats an id
     must repeat its text too.
     """
+    bands = bands_for(threshold, recall)
+    names = [f"k{b}" for b in range(bands)]
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
+    repeated_keys = texts.mapInArrow(lambda x: _all_keys(x, bands), "key long").groupBy("key").count().where("count > 1")
+    wanted = docs.sparkSession.sparkContext.broadcast(bitmap(repeated_keys.select("key"), MARKS))
     paragraphs = materialize(
-        docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-        .where("id is not null and text is not null")
-        .mapInArrow(_paragraphs, "doc long, first_word int, words int, elements array<int>")
-        .select(F.monotonically_increasing_id().alias("id"), "doc", "first_word", "words",
-                F.array_distinct("elements").alias("elements")),
+        texts.mapInArrow(
+            lambda x: _paragraphs(x, bands, wanted.value),
+            "doc long, first_word int, words int, elements array<int>, " + ", ".join(f"{k} long" for k in names),
+        ).select(F.monotonically_increasing_id().alias("id"), "doc", "first_word", "words",
+                 F.array_distinct("elements").alias("elements"), *names),
         "paragraphs",
     )
-    bands = bands_for(threshold, recall)
-    copies = paragraphs.select("id", F.xxhash64("elements").alias("h1"), F.hash("elements").alias("h2"), "elements")
+    copies = paragraphs.select("id", F.xxhash64("elements").alias("h1"), F.hash("elements").alias("h2"), *names)
     distinct = materialize(
-        copies.select("id", "h1", "h2", *(_band_key(b).alias(f"k{b}") for b in range(bands)))
-        .groupBy("h1", "h2").agg(F.min("id").alias("original"), F.count("*").alias("copies"), *(F.min(f"k{b}").alias(f"k{b}") for b in range(bands))),
+        copies.groupBy("h1", "h2").agg(F.min("id").alias("original"), F.count("*").alias("copies"), *(F.min(k).alias(k) for k in names)),
         "distinct-paragraphs",
     )
-    keys = distinct.select(F.col("original").alias("id"), F.explode(F.array(*(f"k{b}" for b in range(bands)))).alias("key"))
+    keys = distinct.select(F.col("original").alias("id"), F.explode(F.array(*names)).alias("key"))
     shared = materialize(shared_keys(keys), "paragraph-keys")
     alike = materialize(
         paragraphs.select("id", "elements").join(shared.select("id").distinct(), "id", "left_semi"), "paragraphs-alike"
@@ -117,7 +147,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     near = materialize(components(link_by_leaders(shared, alike, threshold)), "paragraph-classes")
     grouped = distinct.join(near.withColumnRenamed("id", "original"), "original", "left").where("copies > 1 or component is not null")
     classes = (
-        copies.drop("elements").join(grouped.select("h1", "h2", F.coalesce("component", "original").alias("component")), ["h1", "h2"])
+        copies.select("id", "h1", "h2").join(grouped.select("h1", "h2", F.coalesce("component", "original").alias("component")), ["h1", "h2"])
         .select("id", "component")
     )
     places = paragraphs.select("id", "doc", "first_word", "words")
