@@ -65,11 +65,20 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, block: np.ndarray,
     return np.concatenate(rows), np.concatenate(found), np.concatenate(scores)
 
 
+def _one_per_id(rows: list) -> pd.DataFrame:
+    found = pd.DataFrame(list(rows))
+    if found["id"].duplicated().any():
+        found = found.assign(order=found["vector"].map(tuple)).sort_values(["id", "order"]).drop_duplicates("id")
+    return found
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """Each query's ``k`` vectors of highest inner product: ``(query_id, rank, id, score)``.
 
     Both tables have ``(id long, vector array<long>)``; all vectors have the
     same length and no nulls.  Fewer than ``k`` candidates are all returned.
+    Rows that repeat an id count as one, in both tables; if their vectors differ,
+    the least one counts.
     Queries travel to the blocks of vectors, in blocks themselves: a task holds
     one block of each, and the vectors are moved once.
     """
@@ -89,7 +98,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for rows, asked in zip(batch["rows"], batch["queries"]):
-                rows, asked = pd.DataFrame(list(rows)), pd.DataFrame(list(asked))
+                rows, asked = _one_per_id(rows), _one_per_id(asked)  # equal ids are in one block
                 q, b, score = best_in_block(
                     _columns(asked["vector"]), asked["id"].to_numpy(), _columns(rows["vector"]), rows["id"].to_numpy(), k
                 )

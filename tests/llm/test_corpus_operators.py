@@ -142,6 +142,15 @@ def test_nearest_vectors_equal_brute_force(spark):
         assert [found[q, n + 1] for n in range(5)] == [(i, -s) for s, i in best]
 
 
+def test_repeated_vectors_take_one_place(spark):
+    rows = [(i, [i, 1]) for i in range(9)]
+    vectors = spark.createDataFrame(rows + rows[:5] + [(8, [7, 9])], "id bigint, vector array<bigint>")
+    found = topk.nearest(vectors, vectors.where("id < 2"), 4).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r["rank"], r.id, r.score) for r in found] == [
+        (0, 1, 8, 9), (0, 2, 1, 1), (0, 3, 2, 1), (0, 4, 3, 1), (1, 1, 8, 16), (1, 2, 7, 8), (1, 3, 6, 7), (1, 4, 5, 6),
+    ]
+
+
 def test_url_rules_and_parts(spark):
     rules = {"net/": "block", "example.net/en/": "allow"}
     rows = ["http://A.example.NET/en/1?q", "https://b.net/x#y", "http://example.net", "http://casino-king.example.org/play", None, "no url"]
