@@ -57,9 +57,9 @@ def document_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents into training sequences."""
+    """Where each piece of every document lies in the training sequences, with a checksum of its tokens."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return packing.packed_documents(read_table(spark, tables_dir, "documents"), os.path.join(folder, "word_bpe_49k.json"))
+    return packing.packed_documents(read_table(spark, tables_dir, "documents"), os.path.join(folder, "word_bpe_49k.json")).drop("ids")
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -243,6 +243,10 @@ def pack_pieces(pieces: DataFrame, id_col: str = "doc_id", capacity: int = CAPAC
 
 def packed_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
                      capacity: int = CAPACITY, end_id: int = END_OF_TEXT) -> DataFrame:
-    """Tokenise and pack: :func:`token_pieces`, stored once, with the places that :func:`pack_pieces` gives."""
-    pieces = materialize(token_pieces(docs, tokenizer_path, id_col, text_col, capacity, end_id), "token-pieces")
+    """Tokenise and pack: :func:`token_pieces`, stored once, with the places that :func:`pack_pieces` gives.
+
+    The token ``ids`` of a ``sequence_id``, in the order of ``offset``, are one
+    training sequence.  A document given twice is packed twice, at two places.
+    """
+    pieces = materialize(token_pieces(docs, tokenizer_path, id_col, text_col, capacity, end_id, with_ids=True), "token-pieces")
     return pack_pieces(pieces, id_col, capacity)

@@ -1,8 +1,8 @@
 """Prepare a training corpus from raw documents, stage by stage.
 
 Every stage takes ``(spark, docs, tables_dir)`` and returns the documents it
-keeps; the last one returns where each piece of text lies in the training
-sequences.  ``run`` stores each stage's result, so that a later one can be
+keeps; the last one returns the token ids of each piece of text and where they
+lie in the training sequences.  ``run`` stores each stage's result, so that a later one can be
 repeated without the earlier ones.
 """
 

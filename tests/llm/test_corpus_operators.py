@@ -70,6 +70,7 @@ def test_packing_fills_sequences_without_gaps(spark, docs):
     assert ids == {r.doc_id: [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1] for r in docs.collect()}
     places = defaultdict(list)
     for r in packing.packed_documents(docs, TOKENIZER, capacity=64).collect():
+        assert r.ids == ids[r.doc_id][r.start : r.start + r.length]
         places[r.sequence_id].append((r.offset, r.length))
     for rows in places.values():
         end = 0
