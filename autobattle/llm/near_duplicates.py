@@ -165,8 +165,12 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          threshold: float = SIMILARITY) -> DataFrame:
     """The documents without near duplicates: of each class, the one of the least id stays.
 
-    All columns stay.  Rows with a null id stay.
+    All columns stay.  Rows with a null id stay.  Of rows with equal id and text
+    one stays; only rows whose id repeats are moved for that.
     """
     classes = near_duplicate_classes(docs, id_col, text_col, threshold)
     dropped = classes.where(F.col(id_col) != F.col("duplicate_class")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    again = docs.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col)
+    kept = docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    once = kept.join(again, id_col, "left_semi").dropDuplicates([id_col, text_col])
+    return kept.join(again, id_col, "left_anti").select(docs.columns).union(once.select(docs.columns))

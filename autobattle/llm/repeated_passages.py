@@ -119,7 +119,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     document whose copy stays, which can be the same one.  Runs of under
     ``passage_words`` repeated words are left alone.  Null texts, texts without
     words and rows with a null id have no passages.  A row that repeats an id
-    must repeat its text too.
+    must repeat its text too, and counts as the same document.
     """
     bands = bands_for(threshold, recall)
     names = [f"k{b}" for b in range(bands)]
@@ -151,8 +151,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .select("id", "component")
     )
     places = paragraphs.select("id", "doc", "first_word", "words")
-    kept = places.select(F.col("id").alias("component"), F.col("doc").alias("kept"))
-    repeated = classes.where("id != component").join(kept, "component").join(places, "id")
+    kept = places.select(F.col("id").alias("component"), F.col("doc").alias("kept"), F.col("first_word").alias("kept_word"))
+    # The same place of a repeated row is not another copy.
+    repeated = classes.where("id != component").join(kept, "component").join(places, "id").where("doc != kept or first_word != kept_word")
     by_place = Window.partitionBy("doc").orderBy("first_word")
     return (
         repeated.select("doc", "first_word", "words", "kept").distinct()

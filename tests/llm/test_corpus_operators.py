@@ -59,6 +59,16 @@ def test_repeated_passages_are_left_once(spark, docs):
     assert sum(passage in (r.text or "") for r in cut.collect()) == 1
 
 
+def test_a_repeated_row_keeps_its_text_once(spark):
+    text = made_up_text(20)
+    rows = spark.createDataFrame([(1, text), (1, text), (2, made_up_text(21)), (None, text), (None, text)], "doc_id bigint, text string")
+    passages = repeated_passages.repeated_passages(rows)
+    assert passages.count() == 0
+    assert [r.text for r in repeated_passages.remove_passages(rows, passages).where("doc_id = 1").collect()] == [text, text]
+    kept = near_duplicates.drop_near_duplicates(rows)
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "2", "None", "None"]
+
+
 def test_packing_fills_sequences_without_gaps(spark, docs):
     pieces = packing.token_pieces(docs, TOKENIZER, capacity=64, with_ids=True)
     from tokenizers import Tokenizer
