@@ -1,21 +1,21 @@
 """Join similar items that share a key, and number the groups they form.
 
 Items are longs with a set of elements each; two items are similar if the
-Jaccard similarity of their sets reaches a threshold.  A key that many items
-share never yields all of their pairs: each item is compared with the key's
-leader and to the leaders of ever narrower keys.
+Jaccard similarity of their sets reaches a threshold.  The groups are those
+that all similar pairs with a common key form, but most pairs need no
+comparison: items that others already connect are left out, and so are pairs
+that have too few elements in common to be similar.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from autobattle.session import materialize
 
-NARROWER, NARROWEST = 6, 48  # steps of the first round, and at most
+NARROWER = 6  # steps of a round
+WORTHWHILE = 0.1  # part of the open items that a round must join for another one to follow
 
 
 def jaccard(left: str, right: str):
@@ -35,56 +35,102 @@ def _least_hash(seed: int) -> Column:
     return F.array_min(F.transform("elements", lambda x: F.xxhash64(x, F.lit(seed))))
 
 
-def link_by_leaders(shared: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
-    """Verified links ``(a, b)`` between items that share a key.
+def similar_classes(shared: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
+    """Groups of similar items, ``(id, component)`` as from :func:`components`; items like no other are left out.
 
     ``shared`` has ``(key, id, n)``, see :func:`shared_keys`; ``elements`` has
-    ``(id, elements)``.  The leader of a key is the item that meets the most
-    others over all its keys: of an original and its edited copies that is the
-    original, which is nearer to every copy than the copies are to each other.
-    Each key is also narrowed step by step by a least hash of the items'
-    elements, and every narrower key has a leader too: similar items stay
-    together with a probability of their similarity, and unlike ones part.
-    A key of two items needs none, since its leader meets the other one.
-    There are more such steps in every further round, which has fewer items.
-    Items unlike all the leaders they met go on to a further round.
-    Rounds end when none are left or a whole round finds no further link.
+    ``(id, elements)``.  Two items are linked if they share a key and are similar.
+
+    Rounds of comparisons with leaders join most items.  A key is open while its
+    items are in several groups, and all of them stay in it.  Once a round joins
+    few of the open items, :func:`_remaining_links` compares the rest with each
+    other, whatever the rounds found.
     """
     reach = shared.groupBy("id").agg(F.sum("n").alias("reach"))
-    rest = shared.join(reach, "id")
-    links, turn = [], 0
+    rest = shared.join(reach, "id").withColumn("component", F.col("id"))
+    classes, turn = None, 0
     while True:
-        depth = min(NARROWER * 2**turn, NARROWEST)
-        hashes = range(turn * NARROWEST + 1, turn * NARROWEST + depth + 1)
-        parts = [_least_hash(h) for h in hashes]
-        crowded = rest.where("n > 2").join(elements.select("id", F.array(*parts).alias("parts")), "id")
-        groups = [F.xxhash64("key", F.slice("parts", 1, j)) for j in range(depth + 1)]
-        members = materialize(
-            crowded.select("id", "reach", F.posexplode(F.array(*groups)).alias("level", "key"))
-            .union(rest.where("n = 2").select("id", "reach", F.lit(0), "key")),
-            "shared-keys",
-        )
-        leaders = members.groupBy("key").agg(
-            F.max(F.struct("reach", (-F.col("id")).alias("id"))).alias("top"), F.count("*").alias("n")
-        ).where("n > 1").select("key", "n", (-F.col("top.id")).alias("leader"))
-        met = members.join(leaders, "key").where("id != leader")
-        checked = materialize(
-            met.select("leader", "id").distinct().join(elements, "id")
-            .join(elements.select(F.col("id").alias("leader"), F.col("elements").alias("of_leader")), "leader")
-            .select("leader", "id", (jaccard("elements", "of_leader") >= threshold).alias("similar")),
-            "checked-pairs",
-        )
-        found = {r["similar"]: r["count"] for r in checked.groupBy("similar").count().collect()}
-        links.append(checked.where("similar").select(F.col("leader").alias("a"), F.col("id").alias("b")))
-        if not found.get(True) or not found.get(False):
-            return reduce(DataFrame.unionByName, links)
-        unlinked = checked.groupBy("id").agg(F.max("similar").alias("linked")).where("not linked")
-        narrowest = met.where((F.col("level") == depth) & (F.col("n") > 2)).select("key", "id", "n", "reach")
-        rest = materialize(narrowest.join(unlinked, "id", "left_semi"), "unlike-leaders")
-        if rest.isEmpty():
-            return reduce(DataFrame.unionByName, links)
-        elements = materialize(elements.join(rest.select("id").distinct(), "id", "left_semi"), "elements-left")
-        turn += 1
+        links = materialize(_leader_links(rest, elements, threshold, turn), "links-to-leaders")
+        joined = links.select("b").distinct().count()
+        if joined:
+            known = links if classes is None else links.union(classes.select("id", "component"))
+            classes = materialize(components(known), "classes")
+            rest = rest.drop("component").join(classes, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        groups = rest.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+        # The items of a key of two have met.
+        rest = materialize(rest.where("n > 2").join(groups.where("least != most").select("key"), "key", "left_semi"), "open-keys")
+        left = rest.select("id").distinct()
+        n_left = left.count()
+        if n_left:
+            elements = materialize(elements.join(left, "id", "left_semi"), "elements-left")
+            if joined > WORTHWHILE * n_left:
+                turn += 1
+                continue
+            links = materialize(_remaining_links(rest, elements, threshold), "remaining-links")
+            classes = components(links if classes is None else links.union(classes.select("id", "component")))
+        return links.select(F.col("a").alias("id"), F.col("b").alias("component")) if classes is None else classes
+
+
+def _leader_links(rest: DataFrame, elements: DataFrame, threshold: float, turn: int) -> DataFrame:
+    """Links ``(a, b)`` of leaders to items of other groups.
+
+    The first leader of a key is the item that meets the most others over all its
+    keys: of an original and its edited copies that is the original, which is
+    nearer to every copy than the copies are to each other.  Later ones are drawn
+    by hash.  Each key is also narrowed step by step by a least hash of the items'
+    elements, and every narrower key has a leader too: similar items stay together
+    with a probability of their similarity, and unlike ones part.
+    """
+    parts = [_least_hash(h) for h in range(turn * NARROWER + 1, (turn + 1) * NARROWER + 1)]
+    crowded = rest.where("n > 2").join(elements.select("id", F.array(*parts).alias("parts")), "id")
+    groups = [F.xxhash64("key", F.slice("parts", 1, j)) for j in range(NARROWER + 1)]
+    order = F.xxhash64("id", F.lit(turn)) if turn else F.col("reach")
+    members = materialize(
+        crowded.select("id", "component", order.alias("rank"), F.explode(F.array(*groups)).alias("key"))
+        .union(rest.where("n = 2").select("id", "component", order, "key")),
+        "shared-keys",
+    )
+    leaders = members.groupBy("key").agg(
+        F.max(F.struct("rank", (-F.col("id")).alias("id"), "component")).alias("top"), F.count("*").alias("n")
+    ).where("n > 1").select("key", (-F.col("top.id")).alias("leader"), F.col("top.component").alias("of"))
+    met = members.join(leaders, "key").where("component != of").select(F.col("leader").alias("a"), F.col("id").alias("b"))
+    return _similar(met.distinct(), elements, threshold)
+
+
+def _similar(pairs: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
+    """The ``(a, b)`` pairs whose similarity reaches the threshold."""
+    return (
+        pairs.join(elements.select(F.col("id").alias("b"), F.col("elements").alias("of_b")), "b")
+        .join(elements.select(F.col("id").alias("a"), F.col("elements").alias("of_a")), "a")
+        .where(jaccard("of_a", "of_b") >= threshold).select("a", "b")
+    )
+
+
+def _remaining_links(rest: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
+    """All links ``(a, b)`` between items of different groups that share an open key.
+
+    Similar sets have most elements in common, so if each set's elements are put
+    in one order, the rarest first, then the first few of both have a common one:
+    a set of ``n`` can miss ``n - threshold * n`` of its elements at most.  Only
+    pairs with such an element are compared.
+    """
+    items = rest.groupBy("id").agg(F.first("component").alias("component"), F.collect_set("key").alias("keys"))
+    single = elements.select("id", F.size("elements").alias("size"), F.explode("elements").alias("element"))
+    counts = single.groupBy("element").agg(F.count("*").alias("times"))
+    rarest = Window.partitionBy("id").orderBy("times", "element")
+    first = (
+        single.join(counts, "element").withColumn("place", F.row_number().over(rarest))
+        .where((F.col("place") <= F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1) & (F.col("times") > 1))
+        .join(items, "id").select("element", "id", "size", "component", "keys")
+    )
+    first = materialize(first, "rarest-elements")
+    other = first.select("element", *(F.col(c).alias("other_" + c) for c in ("id", "size", "component", "keys")))
+    near = (
+        (F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component"))
+        & (F.least("size", "other_size") >= F.greatest("size", "other_size") * threshold - 1e-9) & F.arrays_overlap("keys", "other_keys")
+    )
+    pairs = first.join(other, "element").where(near).select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
+    return _similar(pairs, elements, threshold)
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from autobattle.llm.linking import components, link_by_leaders, shared_keys
+from autobattle.llm.linking import shared_keys, similar_classes
 from autobattle.llm.marks import bitmap, marked
 from autobattle.llm.words import Words, mix, numbered, shingles
 from autobattle.session import materialize
@@ -148,8 +148,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     keys = texts.where("k0 is not null").select(F.col("original").alias("id"), F.explode(F.array(*names)).alias("key"))
     shared = materialize(shared_keys(keys), "band-keys")
     elements = materialize(_elements_of(source, shared.select("id").distinct()), "shingles")
-    links = link_by_leaders(shared, elements, threshold)
-    classes = components(links)
+    classes = similar_classes(shared, elements, threshold)
     copies = signed.select("id", "h1", "h2").join(texts.select("h1", "h2", "original"), ["h1", "h2"])
     found = (
         copies.join(classes.withColumnRenamed("id", "original"), "original", "left")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from autobattle.llm.linking import components, link_by_leaders, shared_keys
+from autobattle.llm.linking import shared_keys, similar_classes
 from autobattle.llm.marks import bitmap, marked
 from autobattle.llm.words import Words, mix, shingles
 from autobattle.session import materialize
@@ -144,7 +144,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     alike = materialize(
         paragraphs.select("id", "elements").join(shared.select("id").distinct(), "id", "left_semi"), "paragraphs-alike"
     )
-    near = materialize(components(link_by_leaders(shared, alike, threshold)), "paragraph-classes")
+    near = materialize(similar_classes(shared, alike, threshold), "paragraph-classes")
     grouped = distinct.join(near.withColumnRenamed("id", "original"), "original", "left").where("copies > 1 or component is not null")
     classes = (
         copies.select("id", "h1", "h2").join(grouped.select("h1", "h2", F.coalesce("component", "original").alias("component")), ["h1", "h2"])

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from autobattle.llm import fingerprints, licenses, mixing, near_duplicates, packing, quality, repeated_passages, revisits, topk, url_filter
+from autobattle.llm import fingerprints, licenses, linking, mixing, near_duplicates, packing, quality, repeated_passages, revisits, topk, url_filter
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 # The extra columns have names that the operators use themselves.
@@ -40,6 +40,30 @@ def test_near_duplicate_classes(spark, docs):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 3, 4, 5, 6, 7, 8, 9]
 
 
+def test_classes_equal_those_of_all_pairs(spark):
+    rng = np.random.default_rng(8)
+    sets = {}
+    for i in range(300):  # copies of 3 absent originals, each pair near the threshold
+        whole = np.arange(100) + 1000 * (i % 3)
+        whole[rng.choice(100, 6 + i % 3, replace=False)] = rng.integers(10_000, 10**9, 6 + i % 3)
+        sets[i] = {int(x) for x in whole}
+    keys = [(k, i) for i in sets for k in {i % 7, 7 + i % 2}]
+    elements = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "id bigint, elements array<int>")
+    shared = linking.shared_keys(spark.createDataFrame(keys, "key bigint, id bigint"))
+    found = {r.id: r.component for r in linking.similar_classes(shared, elements, 0.8).collect()}
+    least = {i: i for i in sets}
+    for _ in sets:
+        before = dict(least)
+        for a in sets:
+            for b in range(a):
+                if (a % 7 == b % 7 or a % 2 == b % 2) and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                    least[a] = least[b] = min(least[a], least[b])
+        if before == least:
+            break
+    assert {i: found.get(i, i) for i in sets} == least
+    assert 3 < len(set(least.values())) < 250
+
+
 def test_dart_signatures_agree_as_often_as_sets_overlap():
     rng = np.random.default_rng(5)
     shared, left, right = (rng.integers(0, 2**63, n).astype(np.uint64) for n in (600, 200, 200))
