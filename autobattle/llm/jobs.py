@@ -12,7 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autobattle.llm import fingerprints, mixing, near_duplicates, packing, quality, repeated_passages, topk, url_filter
+from autobattle.llm import fingerprints, lexical_search, mixing, near_duplicates, packing, quality, repeated_passages, topk, url_filter
 from autobattle.session import materialize
 from autobattle.sources.tables import read_table
 
@@ -69,6 +69,12 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
+def search_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    items = read_table(spark, tables_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    return lexical_search.search(read_table(spark, tables_dir, "documents"), items).withColumnRenamed("query_id", "item_id")
+
+
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the weighted mix of sources takes."""
     return mixing.mix_sources(read_table(spark, tables_dir, "documents"))
