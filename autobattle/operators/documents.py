@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from autobattle.functions.literal_text import JSON_READ_OPTIONS, is_blank, python_literal_to_json
 from autobattle.functions.units import has_character_name
@@ -43,7 +44,7 @@ def _bad_participant(p: Column) -> Column:
     return p.isNull() | p["placement"].isNull() | p["units"].isNull()
 
 
-def parse_documents(df: DataFrame, value_col: str = "value") -> DataFrame:
+def parse_documents(df: DataFrame, value_col: str = "value", schema: StructType = WRAPPED_DOCUMENT) -> DataFrame:
     """Append typed document columns and a defect reason to ``df``.
 
     Added columns: ``error`` (NULL for a valid document, else the reason) and
@@ -58,7 +59,7 @@ def parse_documents(df: DataFrame, value_col: str = "value") -> DataFrame:
     """
     text = F.col(value_col)
     wrapped = F.concat(F.lit('{"doc": '), python_literal_to_json(text), F.lit(', "complete": 1}'))
-    parsed = F.when(~is_blank(text), F.from_json(wrapped, WRAPPED_DOCUMENT, JSON_READ_OPTIONS))
+    parsed = F.when(~is_blank(text), F.from_json(wrapped, schema, JSON_READ_OPTIONS))
     out = df.select("*", F.explode(F.array(parsed)).alias("_parsed"))
 
     doc = F.col("_parsed.doc")
@@ -100,6 +101,20 @@ def valid_documents(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("error").isNull())
 
 
+def latest_matches(parsed: DataFrame) -> DataFrame:
+    """Each match of the valid landed documents once: ``match_id``, ``game_datetime`` and ``participants``.
+
+    The latest landing counts; of landings at the same time, the one with the
+    least requested match id.
+    """
+    docs = valid_documents(parsed).select(
+        F.col("doc.match_id").alias("match_id"),
+        F.struct((-F.unix_micros("fetched_at")).alias("age"), F.col("match_id").alias("requested")).alias("landing"),
+        F.struct("doc.game_datetime", "doc.participants").alias("match"),
+    )
+    return docs.groupBy("match_id").agg(F.min_by("match", "landing").alias("match")).select("match_id", "match.*")
+
+
 def documents_with_id(parsed: DataFrame) -> DataFrame:
     """Rows whose document parses and carries its own match id."""
     return parsed.where(F.col("error").isNull() | F.col("error").isin(*REASONS_WITH_MATCH_ID))

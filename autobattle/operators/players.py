@@ -100,3 +100,52 @@ def missing_documents(match_lists: DataFrame, match_documents: DataFrame) -> Dat
     )
     landed = match_documents.where(F.col("value").isNotNull()).select("region", "match_id").distinct()
     return listed.join(landed, ["region", "match_id"], "left_anti")
+
+
+def uncrawled_players(parsed: DataFrame, match_lists: DataFrame, summoners: DataFrame) -> DataFrame:
+    """Players seen in landed matches whose own match list was never fetched, per region.
+
+    ``parsed`` holds documents with their own match id; other defects don't matter.
+    """
+    seen = parsed.select(
+        "region",
+        F.explode("doc.participant_ids").alias("puuid"),
+        F.col("doc.match_id").alias("match_id"),
+        F.col("doc.game_datetime").alias("game_datetime"),
+    ).where(F.col("puuid").isNotNull())
+    players = seen.groupBy("region", "puuid").agg(
+        F.countDistinct("match_id").alias("matches"), F.timestamp_millis(F.max("game_datetime")).alias("last_game")
+    )
+    listed = match_lists.select("region", "puuid").distinct()
+    known = summoners.select("region", "puuid", F.lit(True).alias("known")).distinct()
+    new = players.join(listed, ["region", "puuid"], "left_anti").join(known, ["region", "puuid"], "left")
+    return new.select("region", "puuid", "matches", "last_game", F.coalesce("known", F.lit(False)).alias("known"))
+
+
+def game_reports(found: DataFrame, matches: DataFrame, count: int = 20) -> DataFrame:
+    """The newest games of each found player: placement, level and board in each.
+
+    ``found`` has region, name and puuid (NULL if the name finds nobody), and
+    ``matches`` each match once, with its participants.  Games are ranked by time,
+    newest first and unknown times last, then by match id.  A row without a
+    player or without games stays, with NULLs.  A puuid that is in a match twice
+    counts with its better placement, then its least units list.
+    """
+    asked = found.where(F.col("puuid").isNotNull()).select("puuid").distinct()
+    seats = matches.select("match_id", "game_datetime", F.explode("participants").alias("p")).select(
+        F.col("p.puuid").alias("puuid"), "match_id", "game_datetime", F.struct("p.placement", "p.units", "p.level").alias("seat")
+    )
+    games = seats.join(asked, "puuid", "left_semi").groupBy("puuid", "match_id", "game_datetime").agg(F.min("seat").alias("seat"))
+    newest = Window.partitionBy("puuid").orderBy(F.col("game_datetime").desc_nulls_last(), "match_id")
+    ranked = games.select("*", F.row_number().over(newest).alias("rank")).where(F.col("rank") <= count)
+    return found.select("region", "name", "puuid").join(ranked, "puuid", "left").select(
+        "region",
+        "name",
+        "puuid",
+        "match_id",
+        "rank",
+        F.timestamp_millis("game_datetime").alias("game_time"),
+        "seat.placement",
+        "seat.level",
+        "seat.units",
+    )

@@ -66,18 +66,20 @@ def predict_boards(
     stats: DataFrame,
     board_key: Sequence[str] = ("board_id",),
     weights: Weights = DEFAULT_WEIGHTS,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Predict the placement of every board that has at least one slot row.
 
     ``slots`` holds ``board_key`` columns plus ``character`` and ``tier``;
     rows with a NULL character (lines that are not slots) still give their
-    board a row.  Output: ``board_key``, ``matched_rows``,
-    ``predicted_placement`` (NULL when nothing with a weight matched or the
-    weights sum to zero).
+    board a row.  ``by`` names key columns that the statistics have too: a board
+    then matches only statistics of its own group.  Output: ``board_key``,
+    ``matched_rows``, ``predicted_placement`` (NULL when nothing with a weight
+    matched or the weights sum to zero).
     """
     key = list(board_key)
-    s = stats.select("character", "tier", "rarity", "avg_placement")
-    joined = slots.select(*key, "character", "tier").join(s, ["character", "tier"], "left")
+    s = stats.select(*by, "character", "tier", "rarity", "avg_placement")
+    joined = slots.select(*key, "character", "tier").join(s, [*by, "character", "tier"], "left")
     ew = weights.effective_weight(F.col("rarity"), F.col("tier"))
     per_board = joined.groupBy(*key).agg(
         F.count("rarity").alias("matched_rows"),

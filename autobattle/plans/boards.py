@@ -8,6 +8,10 @@ from pyspark.sql.window import Window
 
 from autobattle.functions.units import character_name
 from autobattle.operators import boards as ops
+from autobattle.operators.compositions import frequent_groups
+from autobattle.operators.documents import parse_documents
+from autobattle.operators.items import boards_with_items, item_stats
+from autobattle.schemas import UNITS_WITH_ITEMS, wrapped_document
 from autobattle.session import materialize
 from autobattle.plans.common import (
     history_unique_boards,
@@ -15,6 +19,7 @@ from autobattle.plans.common import (
     landed_unique_boards,
     parsed_match_documents,
 )
+from autobattle.sources.tables import read_table
 
 
 def dedup_boards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,3 +204,15 @@ def unit_synergy_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
         "alone_b",
         (F.col("avg_placement") - (F.col("alone_a") + F.col("alone_b")) / 2).alias("lift"),
     )
+
+
+def frequent_compositions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every group of three or more characters that at least 1% of the boards field together."""
+    chars = _board_characters(landed_unique_boards(spark, tables_dir))
+    return frequent_groups(materialize(chars.withColumnRenamed("cs", "characters"), "board-characters"))
+
+
+def unit_item_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean placement of each character by the item it holds."""
+    parsed = parse_documents(read_table(spark, tables_dir, "match_documents"), schema=wrapped_document(UNITS_WITH_ITEMS))
+    return item_stats(boards_with_items(parsed))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from autobattle.operators import ladder, players
+from autobattle.operators.documents import documents_with_id, latest_matches
+from autobattle.plans.common import parsed_match_documents
 from autobattle.sources.tables import read_table
 
 # Page sizes of the ladder crawl and of the single-player crawl.
@@ -90,6 +92,21 @@ def lookup_players_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def player_game_reports(spark: SparkSession, tables_dir: str, count: int = PLAYER_PAGE) -> DataFrame:
+    """Name lookups answered with the ``count`` newest games of the players they find."""
+    found = lookup_players_by_name(spark, tables_dir)
+    return players.game_reports(found, latest_matches(parsed_match_documents(spark, tables_dir)), count)
+
+
+def uncrawled_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players seen in landed matches whose match list was never fetched: the next to crawl."""
+    return players.uncrawled_players(
+        documents_with_id(parsed_match_documents(spark, tables_dir)),
+        read_table(spark, tables_dir, "match_lists"),
+        read_table(spark, tables_dir, "summoners"),
+    )
+
+
 def summoner_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each player's runs of the same name over time."""
     return players.summoner_name_history(read_table(spark, tables_dir, "summoners"))

@@ -9,8 +9,13 @@ from autobattle.functions.time import utc_millis
 from autobattle.functions.formatting import format_breakdown_line as render_breakdown
 from autobattle.functions.weights import ALTERNATE_WEIGHTS, DEFAULT_WEIGHTS, Weights
 from autobattle.operators import boards as board_ops
+from autobattle.operators import ladder, players
 from autobattle.operators import prediction as ops
+from autobattle.operators.documents import parse_documents, valid_documents
+from autobattle.operators.suggestions import suggest_units
 from autobattle.plans.common import history_unique_boards, history_unit_stats, landed_unique_boards, landed_unit_stats
+from autobattle.plans.crawl import LADDER_PAGE
+from autobattle.session import materialize
 from autobattle.sources.board_files import parse_board_line as split_board_lines
 from autobattle.sources.board_files import parse_unit_tokens as type_unit_tokens
 from autobattle.sources.tables import read_table
@@ -106,6 +111,54 @@ def backtest_predictions(spark: SparkSession, tables_dir: str, cutoff: str = BAC
     )
 
 
+def suggest_next_units(spark: SparkSession, tables_dir: str, min_n: int = 30) -> DataFrame:
+    """For each user board, the three units whose addition gives the best predicted placement.
+
+    Only units of the newest game set that were fielded ``min_n`` times or more are suggested.
+    """
+    boards = materialize(landed_unique_boards(spark, tables_dir, carry=("set_number",)), "set-boards")
+    stats = materialize(board_ops.unit_avg_placement(board_ops.explode_units(boards)), "unit-stats")
+    newest = boards.agg(F.max("set_number")).first()[0]
+    fielded = board_ops.explode_units(boards.where(F.col("set_number") == F.lit(newest))).groupBy("character", "tier").count()
+    slots = read_slots(read_table(spark, tables_dir, "user_boards"))
+    return suggest_units(slots, stats, fielded.where(F.col("count") >= min_n).select("character", "tier"))
+
+
+def predict_from_region_ladder(spark: SparkSession, tables_dir: str, regions: list[str] | None = None) -> DataFrame:
+    """The whole job for chosen regions (default: all with a ladder), each by itself.
+
+    A region's newest ladder snapshot names its players.  Their newest matches give the
+    region's unit statistics, and these a prediction for every user board.  Only
+    the ladders, match lists and documents of the chosen regions are used.
+    """
+    snapshots = read_table(spark, tables_dir, "ladder_snapshots")
+    if regions is None:
+        regions = [r["region"] for r in snapshots.select("region").distinct().collect()]  # one row per game server
+    regions = sorted(set(regions))
+
+    def chosen(name: str) -> DataFrame:
+        return read_table(spark, tables_dir, name).where(F.col("region").isin(regions))
+
+    newest = chosen("ladder_snapshots").groupBy("region").agg(F.max(F.struct("fetched_at", "snapshot_id", "entries")).alias("s")).select("region", "s.*")
+    ranked = ladder.resolve_player_ids(ladder.ladder_positions(newest), chosen("summoners")).select("region", "puuid").distinct()
+    lists = chosen("match_lists").join(ranked, ["region", "puuid"], "left_semi")
+    # A match that several players list is fetched and parsed once.
+    listed = materialize(players.recent_matches(lists, LADDER_PAGE).select("region", "match_id").distinct(), "region-matches")
+    docs = players.attach_match_documents(listed, chosen("match_documents"))
+    games = valid_documents(parse_documents(docs)).select("region", "doc.match_id", board_ops.boards_of("doc.participants").alias("boards"))
+    games = materialize(games, "region-boards")
+    boards = board_ops.least_board_per_key(
+        board_ops.drop_empty_boards(games.select("region", "match_id", F.inline("boards"))), ["region", *board_ops.BOARD_KEY]
+    )
+    stats = board_ops.unit_avg_placement(board_ops.explode_units(boards, keep=["region"]), by=["region"])
+    slots = read_slots(read_table(spark, tables_dir, "user_boards"))
+    slots = slots.withColumn("region", F.explode(F.array(*map(F.lit, regions)).cast("array<string>")))
+    predicted = ops.predict_boards(slots, stats, ["region", "board_id"], by=["region"])
+    matches = games.groupBy("region").agg(F.countDistinct("match_id").alias("matches"))
+    return predicted.join(matches, "region", "left").select(
+        "region", "board_id", F.coalesce("matches", F.lit(0)).alias("matches"), "matched_rows", "predicted_placement"
+    )
+
 
 # Reference SQL (DuckDB dialect) for reading user boards.
 USER_BOARD_SLOTS_SQL = r"""

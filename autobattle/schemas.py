@@ -21,48 +21,43 @@ BOARD = T.StructType(
 )
 BOARDS = T.ArrayType(BOARD)
 
-# The fields of a match document that the jobs read.  Everything else in a
-# document is skipped by the JSON reader without being materialised.
-PARTICIPANT = T.StructType(
-    [
-        T.StructField("puuid", T.StringType()),
-        T.StructField("placement", T.IntegerType()),
-        T.StructField("level", T.IntegerType()),
-        T.StructField("augments", T.ArrayType(T.StringType())),
-        T.StructField("units", UNITS),
-    ]
-)
-MATCH_DOCUMENT = T.StructType(
-    [
-        T.StructField(
-            "metadata",
-            T.StructType(
-                [
-                    T.StructField("match_id", T.StringType()),
-                    T.StructField("participants", T.ArrayType(T.StringType())),
-                ]
-            ),
-        ),
-        T.StructField(
-            "info",
-            T.StructType(
-                [
-                    T.StructField("game_datetime", T.LongType()),
-                    T.StructField("game_version", T.StringType()),
-                    T.StructField("set_number", T.IntegerType()),
-                    T.StructField("participants", T.ArrayType(PARTICIPANT)),
-                ]
-            ),
-        ),
-    ]
-)
+# Units with their items, which may hold values of any type.
+UNITS_WITH_ITEMS = T.ArrayType(T.StructType([*UNIT.fields, T.StructField("items", T.ArrayType(T.VariantType()))]))
 
-# The document wrapped with a trailing marker field: the reader reaches the
-# marker only when the whole document is syntactically complete, while a
-# value of the wrong type inside the document only nulls that value.
-WRAPPED_DOCUMENT = T.StructType(
-    [
-        T.StructField("doc", MATCH_DOCUMENT),
-        T.StructField("complete", T.IntegerType()),
-    ]
-)
+
+def wrapped_document(units: T.ArrayType) -> T.StructType:
+    """The fields of a match document that the jobs read, with its units as ``units``.
+
+    Everything else in a document is skipped by the JSON reader without being
+    materialised.  The document is wrapped with a trailing marker field: the
+    reader reaches the marker only when the whole document is syntactically
+    complete, while a value of the wrong type inside it only nulls that value.
+    """
+    participant = T.StructType(
+        [
+            T.StructField("puuid", T.StringType()),
+            T.StructField("placement", T.IntegerType()),
+            T.StructField("level", T.IntegerType()),
+            T.StructField("augments", T.ArrayType(T.StringType())),
+            T.StructField("units", units),
+        ]
+    )
+    metadata = T.StructType(
+        [
+            T.StructField("match_id", T.StringType()),
+            T.StructField("participants", T.ArrayType(T.StringType())),
+        ]
+    )
+    info = T.StructType(
+        [
+            T.StructField("game_datetime", T.LongType()),
+            T.StructField("game_version", T.StringType()),
+            T.StructField("set_number", T.IntegerType()),
+            T.StructField("participants", T.ArrayType(participant)),
+        ]
+    )
+    document = T.StructType([T.StructField("metadata", metadata), T.StructField("info", info)])
+    return T.StructType([T.StructField("doc", document), T.StructField("complete", T.IntegerType())])
+
+
+WRAPPED_DOCUMENT = wrapped_document(UNITS)

@@ -142,3 +142,21 @@ def user_slot(line):
         return fields[0], int(tier)
     except ValueError:
         return None
+
+
+def latest_matches(landings):
+    """{match_id: document}: each valid match once, from its latest landing (then the least requested id)."""
+    best = {}
+    for r in landings:
+        reason, doc = classify(r.value)
+        if reason is None:
+            rank = (-r.fetched_at.timestamp(), r.match_id)
+            mid = doc["metadata"]["match_id"]
+            if mid not in best or rank < best[mid][0]:
+                best[mid] = (rank, doc)
+    return {mid: doc for mid, (_, doc) in best.items()}
+
+
+def item_numbers(unit):
+    items = unit.get("items")
+    return [i for i in items if is_int(i)] if isinstance(items, list) else []
