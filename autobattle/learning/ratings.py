@@ -61,48 +61,50 @@ def _slopes(seats: DataFrame, strengths: DataFrame) -> DataFrame:
     return rows.groupBy("player").agg(F.sum("slope").alias("slope"))
 
 
+def _shares(sums: list[float]) -> list[float]:
+    """How much of each earlier pass to take back, from the products of their turns and the slopes left."""
+    gram, towards, values = np.zeros((MEMORY, MEMORY)), np.zeros(MEMORY), iter(sums)
+    for i in range(MEMORY):
+        gram[i, i:] = gram[i:, i] = [next(values) for _ in range(i, MEMORY)]
+        towards[i] = next(values)
+    return np.linalg.lstsq(gram, towards, rcond=1e-12)[0].tolist()
+
+
 def fit_strengths(seats: DataFrame, tolerance: float = 1e-7, passes: int = 500) -> DataFrame:
     """``(player, s)`` with every strength within ``tolerance`` of the exact solution.
 
     Raises ``RuntimeError`` if that takes more than ``passes`` passes.
     """
-    empty = F.array().cast("array<double>")
-    # ``curve`` bounds the curvature along a strength; ``left`` is the scaled slope that remains.
-    state = seats.groupBy("player").agg((1 + F.sum("duels") / 2).alias("curve")).select(
-        "player", "curve", F.lit(0.0).alias("s"), F.lit(0.0).alias("left"), empty.alias("moves"), empty.alias("turns")
+    nothing = F.array_repeat(F.lit(0.0), MEMORY)
+    # At strength 0 every duel was even.  ``curve`` bounds the curvature along a strength, ``left`` is the slope
+    # left over in its terms, and ``moves`` and ``turns`` are the latest changes of ``s`` and ``left``.
+    state = seats.groupBy("player").agg((1 + F.sum("duels") / 2).alias("curve"), F.sum(F.col("wins") - F.col("duels") / 2).alias("slope")).select(
+        "player", "curve", F.lit(0.0).alias("s"), (F.col("slope") / F.col("curve")).alias("left"), nothing.alias("moves"), nothing.alias("turns")
     )
-    step, known, best = F.lit(0.0), 0, np.inf
-    for number in range(passes):
-        moved = state.withColumn("to", F.col("s") + step)
-        slopes = _slopes(seats, moved.select("player", F.col("to").alias("s")))
-        joined = moved.join(slopes, "player").withColumn("rest", (F.col("slope") - F.col("to")) / F.col("curve"))
+    turns = [F.get("turns", F.lit(i)) for i in range(MEMORY)]
+    products = [F.sum(F.col("curve") * a * b) for i, a in enumerate(turns) for b in [*turns[i:], F.col("left")]]
+    shares, best, worst = [0.0] * MEMORY, np.inf, np.inf
 
-        def latest(past: str, new: Column) -> Column:
-            return F.slice(F.concat(past, F.array(new)), -min(known + 1, MEMORY), min(known + 1, MEMORY)) if number else empty
+    def latest(past: str, new: Column) -> Column:
+        return F.concat(F.slice(past, 2, MEMORY - 1), F.array(new))
 
+    for _ in range(passes):
+        back = F.zip_with(F.zip_with("moves", "turns", lambda m, t: m + t), F.array(*map(F.lit, shares)), lambda change, share: change * share)
+        moved = state.withColumn("to", F.col("s") + F.col("left") - F.aggregate(back, F.lit(0.0), lambda total, x: total + x))
+        slopes = _slopes(seats, moved.select("player", F.col("to").alias("s")))
+        joined = moved.join(slopes, "player").withColumn("rest", (F.col("slope") - F.col("to")) / F.col("curve"))
         state = materialize(joined.select(
             "player", "curve", F.col("to").alias("s"), F.col("rest").alias("left"),
             latest("moves", F.col("to") - F.col("s")).alias("moves"), latest("turns", F.col("rest") - F.col("left")).alias("turns"),
         ), "player-strengths")
-        known = min(known + 1, MEMORY) if number else 0
-        turns = [F.get("turns", F.lit(i)) for i in range(known)]
-        products = [F.sum(F.col("curve") * a * b) for i, a in enumerate(turns) for b in [*turns[i:], F.col("left")]]
         worst, *sums = state.agg(F.max(F.abs(F.col("left") * F.col("curve"))), *products).first()
         if worst is None or worst <= tolerance:
             return state.select("player", "s")
         if worst > 10 * best:  # the combination went astray: forget it and take a plain step, which always ascends
-            known, best = 0, worst
-            state = state.withColumn("moves", empty).withColumn("turns", empty)
-        best = min(best, worst)
-        step = F.col("left")
-        if known:
-            gram, towards, values = np.zeros((known, known)), np.zeros(known), iter(sums)
-            for i in range(known):
-                for j in range(i, known):
-                    gram[i, j] = gram[j, i] = next(values)
-                towards[i] = next(values)
-            for i, share in enumerate(np.linalg.lstsq(gram, towards, rcond=1e-12)[0]):
-                step = step - F.lit(float(share)) * (F.get("moves", F.lit(i)) + F.get("turns", F.lit(i)))
+            shares, best = [0.0] * MEMORY, worst
+            state = state.withColumn("moves", nothing).withColumn("turns", nothing)
+        else:
+            shares, best = _shares(sums), min(best, worst)
     raise RuntimeError(f"player strengths are still {worst} off after {passes} passes")
 
 
@@ -115,5 +117,5 @@ def rate_players(matches: DataFrame, tolerance: float = 1e-7) -> DataFrame:
     totals = seats.groupBy("player").agg(
         F.first("puuid").alias("puuid"), F.countDistinct("match_id").alias("matches"), F.sum("duels").alias("duels"), F.sum("wins").alias("wins")
     )
-    strengths = fit_strengths(seats.select("match_id", "player", "placement", "duels"), tolerance)
+    strengths = fit_strengths(seats.select("match_id", "player", "placement", "duels", "wins"), tolerance)
     return totals.join(strengths, "player").select("puuid", (MEAN_RATING + POINTS * F.col("s")).alias("rating"), "matches", "duels", "wins")
