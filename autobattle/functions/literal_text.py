@@ -44,6 +44,12 @@ def _bare_word_pattern(word: str) -> str:
     )
 
 
+# The same for any of Python's constants.
+_ANY_CONSTANT = (
+    r"(?s)\G((?:[^'\"TFN]++|" + _QUOTED + r"|(?!(?:True|False|None)\b)[TFN])*+)(?:True|False|None)\b"
+)
+
+
 # An ``\x`` escape preceded by an even number of backslashes.
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x"
 # An ``\U`` escape (eight hex digits) preceded by an even number of backslashes.
@@ -72,6 +78,27 @@ def _rewrite_astral_escapes(text: Column) -> Column:
     )
 
 
+def _rewrite_escapes(text: Column, out: Column) -> Column:
+    """``out`` with Python's escapes as JSON escapes; ``text`` is the dump that it comes from."""
+    unescaped = F.regexp_replace(out, F.lit(_HEX_ESCAPE), F.lit(r"$1\\u00"))
+    # Where no backslash is itself escaped, every ``\\x`` is an escape: a plain replacement does.
+    plain = F.replace(out, F.lit("\\x"), F.lit("\\u00"))
+    out = F.when(F.instr(text, "\\x") == 0, out).when(F.instr(text, "\\\\") == 0, plain).otherwise(unescaped)
+    # Non-printable characters beyond the BMP are rare; only such rows pay
+    # for the per-row patterns.
+    return F.when(F.instr(text, "\\U") > 0, _rewrite_astral_escapes(out)).otherwise(out)
+
+
+def python_literal_without_booleans(text: Column) -> Column:
+    """Like :func:`python_literal_to_json`, with ``null`` for ``True`` and ``False`` too.
+
+    One scan of the text does for readers of numbers, strings and lists.
+    """
+    constant = (F.instr(text, "None") > 0) | (F.instr(text, "True") > 0) | (F.instr(text, "False") > 0)
+    out = F.when(constant, F.regexp_replace(text, F.lit(_ANY_CONSTANT), F.lit("$1null"))).otherwise(text)
+    return _rewrite_escapes(text, out)
+
+
 def python_literal_to_json(text: Column) -> Column:
     """Rewrite a Python literal dump into text Spark's JSON reader accepts.
 
@@ -85,11 +112,7 @@ def python_literal_to_json(text: Column) -> Column:
     for word, literal in PYTHON_CONSTANTS:
         rewritten = F.regexp_replace(out, F.lit(_bare_word_pattern(word)), F.lit("$1" + literal))
         out = F.when(F.instr(text, word) > 0, rewritten).otherwise(out)
-    unescaped = F.regexp_replace(out, F.lit(_HEX_ESCAPE), F.lit(r"$1\\u00"))
-    out = F.when(F.instr(text, "\\x") > 0, unescaped).otherwise(out)
-    # Non-printable characters beyond the BMP are rare; only such rows pay
-    # for the per-row patterns.
-    return F.when(F.instr(text, "\\U") > 0, _rewrite_astral_escapes(out)).otherwise(out)
+    return _rewrite_escapes(text, out)
 
 
 def is_blank(text: Column) -> Column:

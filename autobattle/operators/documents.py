@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from autobattle.functions.literal_text import JSON_READ_OPTIONS, is_blank, python_literal_to_json
+from autobattle.functions.literal_text import JSON_READ_OPTIONS, is_blank, python_literal_without_booleans
 from autobattle.functions.units import has_character_name
 from autobattle.schemas import WRAPPED_DOCUMENT
 
@@ -58,7 +58,7 @@ def parse_documents(df: DataFrame, value_col: str = "value", schema: StructType
     not pushed below it and the document is parsed exactly once.
     """
     text = F.col(value_col)
-    wrapped = F.concat(F.lit('{"doc": '), python_literal_to_json(text), F.lit(', "complete": 1}'))
+    wrapped = F.concat(F.lit('{"doc": '), python_literal_without_booleans(text), F.lit(', "complete": 1}'))
     parsed = F.when(~is_blank(text), F.from_json(wrapped, schema, JSON_READ_OPTIONS))
     out = df.select("*", F.explode(F.array(parsed)).alias("_parsed"))
 
