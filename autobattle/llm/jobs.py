@@ -30,7 +30,7 @@ def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def held_out(doc_id: Column) -> Column:
     """A fixed quarter of the documents, kept from training to measure models."""
-    return F.crc32(doc_id.cast("string")) % 4 == 2
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
 def quality_model(spark: SparkSession, tables_dir: str) -> quality.FactorisationMachine | None:
@@ -107,9 +107,9 @@ def compare_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint every text and an edited copy, whose second half is the start of the next document.
 
     ``near_edited`` and ``near_next`` say how like a text's fingerprint is to its
-    edited copy's and to the next document's.
+    edited copy's and to the next document's.  Rows without an id have no next one and are left out.
     """
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text").where(F.col("doc_id").isNotNull())
     rarity = fingerprints.entropy_rarity(docs)
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -103,7 +103,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     """How often the mix takes each document.
 
     One row per row of ``docs``: its id, ``size`` in words, ``source_size``,
-    ``target``, ``copies`` and ``taken``, the words it adds.  Documents without a
+    ``target``, ``taken``, the words it adds, and ``copies``.  Documents without a
     source form one of their own.  Rows of equal id and size share their fate, and
     the same input always gives the same mix.
     """
@@ -130,4 +130,4 @@ def _with_copies(docs, id_col, source_col, text_col, weights, total_share, most_
     joined = (narrow if whole_rows else ranked).join(cuts, "key").withColumn("copies", F.least(copies, F.lit(int(most_copies))))
     if whole_rows:
         return joined
-    return joined.select(F.col("id").alias(id_col), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+    return joined.select(F.col("id").alias(id_col), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")

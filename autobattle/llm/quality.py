@@ -80,6 +80,13 @@ class FactorisationMachine:
         self.b, self.w = 0.0, np.zeros(inputs, np.float32)
         self.v = np.random.default_rng(seed).normal(0, 0.05, (inputs, FACTORS)).astype(np.float32)
 
+    @classmethod
+    def of(cls, b: float, w: np.ndarray, v: np.ndarray) -> "FactorisationMachine":
+        """The model with these parameters."""
+        model = cls.__new__(cls)
+        model.b, model.w, model.v = b, w, v
+        return model
+
     def _sums(self, index, value, offsets):
         vx = self.v[index] * value[:, None]
         total = np.add.reduceat(vx, offsets[:-1])
@@ -142,7 +149,9 @@ def fit_quality_model(labelled: DataFrame, text_col: str = "text", label_col: st
         return None
     # Hashes are even, so this keeps about ``most`` rows, with no sort of whole texts.
     kept = rows.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2**40)) < int(min(1.0, most / count) * 2**40))
-    found = kept.mapInPandas(inputs, "label double, index binary, value binary").limit(2 * most).collect()
+    found = kept.mapInPandas(inputs, "label double, index binary, value binary")
+    # Copies of one text share its hash, and may be more than asked for.
+    found = found.orderBy(F.xxhash64("index", "value"), "label").limit(most).collect()
     found.sort(key=lambda r: (r["label"], r["index"], r["value"]))  # the same model whatever the order of rows
     parts = [(np.frombuffer(r["index"], np.int32), np.frombuffer(r["value"], np.float32)) for r in found]
     return FactorisationMachine().fit(parts, np.array([r["label"] for r in found]))
@@ -156,12 +165,13 @@ def score_quality(docs: DataFrame, model: FactorisationMachine | None, text_col:
     """
     if model is None:
         return docs.withColumn(to, F.lit(1.0))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.b, model.w, model.v))
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        machine = FactorisationMachine.of(*shared.value)
         for texts in batches:
-            parts = [shared.value.probability(Features(texts[at : at + TEXTS_AT_ONCE].tolist())) for at in range(0, len(texts), TEXTS_AT_ONCE)]
+            parts = [machine.probability(Features(texts[at : at + TEXTS_AT_ONCE].tolist())) for at in range(0, len(texts), TEXTS_AT_ONCE)]
             yield pd.Series(np.concatenate(parts) if parts else np.zeros(0))
 
     return docs.withColumn(to, score(F.col(text_col)))

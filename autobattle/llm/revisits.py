@@ -31,7 +31,8 @@ def canonical_url(url: Column) -> Column:
 def _lower_keys(headers: Column) -> Column:
     """Header fields as sorted ``(name, value)`` pairs in lower case, the last of each name."""
     pairs = F.transform(F.map_entries(headers), lambda e: F.struct(F.lower(e["key"]).alias("name"), e["value"].alias("value")))
-    return F.array_sort(F.coalesce(pairs, F.array().cast("array<struct<name:string,value:string>>")))
+    last = F.filter(pairs, lambda p, i: ~F.exists(F.slice(pairs, i + 2, F.size(pairs)), lambda later: later["name"] == p["name"]))
+    return F.array_sort(F.coalesce(last, F.array().cast("array<struct<name:string,value:string>>")))
 
 
 def _field(headers: Column, name: str) -> Column:
@@ -64,12 +65,9 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     )
     response = F.when(F.col("full"), F.struct("at", "record_id", "headers"))
     before = Window.partitionBy("part", "page").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    ends = placed.where("full").groupBy("part", "page").agg(F.max(F.struct("at", "record_id")).alias("last"))
-    ends = ends.join(placed.select("part", "page", F.struct("at", "record_id").alias("last"), "headers"), ["part", "page", "last"])
-    parts = placed.select("part", "page").distinct().join(ends, ["part", "page"], "left")
+    parts = placed.groupBy("part", "page").agg(F.max(response).alias("last"))
     earlier = Window.partitionBy("page").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.last(F.when(F.col("last").isNotNull(), F.struct("last.at", "last.record_id", "headers")), ignorenulls=True).over(earlier)
-    carried = parts.select("part", "page", carried.alias("carried")).where("carried is not null")
+    carried = parts.select("part", "page", F.last("last", ignorenulls=True).over(earlier).alias("carried")).where("carried is not null")
     found = (
         placed.withColumn("near", F.max(response).over(before)).where("not full")
         .join(carried, ["part", "page"], "left").withColumn("response", F.coalesce("near", "carried"))

@@ -114,10 +114,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 def whole_vectors(table: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
     """``(id, vector)`` with every component ``x`` as ``floor(scale * x)``.
 
-    Leaves out null vectors and those with a null or non-finite component.
+    Leaves out null and empty vectors and those with a null or non-finite component.
     """
     x = F.col(vector_col).cast("array<double>")
-    fine = x.isNotNull() & F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    fine = (F.size(x) > 0) & F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     return table.where(fine & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.transform(x, lambda v: F.floor(v * scale)).alias("vector")
     )

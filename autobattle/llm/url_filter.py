@@ -84,8 +84,8 @@ def fit_url_model(labelled: DataFrame) -> PipelineModel | None:
 
 
 def judge_urls(urls: DataFrame, rules: dict[str, str], model: PipelineModel | None, id_col: str, url_col: str) -> DataFrame:
-    """One row per URL: its id, ``host``, ``path``, the ``rule`` that fits, ``blocked`` (the model's
-    probability, null without a model) and ``verdict``.
+    """One row per URL: its id, ``host``, ``path``, the ``rule`` that fits, ``verdict`` and ``blocked`` (the
+    model's probability, null without a model).
 
     A null URL or one without ``://`` has an empty host and path.  Without a
     model, URLs that no rule covers are allowed.
@@ -102,6 +102,6 @@ def judge_urls(urls: DataFrame, rules: dict[str, str], model: PipelineModel | No
     learnt = F.when(F.col("blocked") >= 0.5, "block").otherwise("allow")
     return (
         scored.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
-        .select(F.col("_id").alias(id_col), "host", "path", "rule", "blocked",
-                F.when(F.col("rule").isNull(), learnt).when(F.col("rule").isin(blocking), "block").otherwise("allow").alias("verdict"))
+        .select(F.col("_id").alias(id_col), "host", "path", "rule",
+                F.when(F.col("rule").isNull(), learnt).when(F.col("rule").isin(blocking), "block").otherwise("allow").alias("verdict"), "blocked")
     )
