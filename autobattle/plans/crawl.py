@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from autobattle.operators import ladder, players
 from autobattle.operators.documents import documents_with_id, latest_matches
 from autobattle.plans.common import parsed_match_documents
+from autobattle.session import materialize
 from autobattle.sources.tables import read_table
 
 # Page sizes of the ladder crawl and of the single-player crawl.
@@ -66,7 +67,7 @@ def ladder_histories(
     summoners = read_table(spark, tables_dir, "summoners")
     resolved = ladder.resolve_player_ids(ladder.resume_from_position(positions, start_from), summoners)
     recent = players.recent_matches(read_table(spark, tables_dir, "match_lists"), count, start)
-    listed = resolved.join(recent, ["region", "puuid"], "inner")
+    listed = materialize(resolved.join(recent, ["region", "puuid"], "inner"), "listed-matches")  # used twice below
     docs = read_table(spark, tables_dir, "match_documents")
     return players.attach_match_documents(listed, docs).select(
         "snapshot_id", "region", "position", "puuid", "match_id", "rank", "value"
@@ -78,7 +79,7 @@ def player_histories(spark: SparkSession, tables_dir: str, count: int = PLAYER_P
     summoners = read_table(spark, tables_dir, "summoners")
     ids = ladder.player_ids(summoners)
     recent = players.recent_matches(read_table(spark, tables_dir, "match_lists"), count, 0)
-    listed = ids.join(recent, ["region", "puuid"], "inner")
+    listed = materialize(ids.join(recent, ["region", "puuid"], "inner"), "listed-matches")  # used twice below
     docs = read_table(spark, tables_dir, "match_documents")
     return players.attach_match_documents(listed, docs).select(
         "region", "summoner_id", "puuid", "match_id", "rank", "value"

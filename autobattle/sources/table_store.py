@@ -131,7 +131,8 @@ def day_batches(df: DataFrame, ts_col: str, name: str = "daily-batches") -> list
     day = F.concat(F.lit("d"), F.date_format(utc_day_of_timestamp(F.col(ts_col)), "yyyyMMdd"))
     path = new_work_path(spark, name)
     dated = df.select("*", day.alias("_day"), F.xxhash64(*df.columns).alias("_sum"))
-    dated.write.partitionBy("_day").parquet(path)
+    # A day's rows are brought together first, so that it gets a few files of even size.
+    dated.hint("rebalance", F.col("_day")).write.partitionBy("_day").parquet(path)
     staged = spark.read.schema(dated.schema).parquet(path)  # without rows, no schema could be inferred
     days = staged.groupBy("_day").agg(F.count("*").alias("n"), F.sum(F.col("_sum").cast("decimal(38,0)")).alias("sum"))
     return [

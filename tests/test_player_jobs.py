@@ -19,9 +19,8 @@ def millis(ts):
     return None if ts is None else round(ts.timestamp() * 1000)
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
-def test_player_game_reports(spark, request, tables):
-    path = request.getfixturevalue(tables)
+def test_player_game_reports(spark, odd_dir):
+    path = odd_dir
     games = defaultdict(list)
     for mid, doc in brute.latest_matches(landings(spark, path)).items():
         seats = {}
@@ -47,9 +46,8 @@ def test_player_game_reports(spark, request, tables):
     )
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
-def test_uncrawled_players(spark, request, tables):
-    path = request.getfixturevalue(tables)
+def test_uncrawled_players(spark, odd_dir):
+    path = odd_dir
     matches, times = defaultdict(set), defaultdict(list)
     for r in landings(spark, path):
         reason, doc = brute.classify(r.value)

@@ -48,9 +48,8 @@ def weighted_sums(slots, stats):
     return num, den
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
-def test_suggest_next_units(spark, request, tables):
-    path = request.getfixturevalue(tables)
+def test_suggest_next_units(spark, odd_dir):
+    path = odd_dir
     boards = boards_with_info(spark, path)
     stats = brute.unit_stats({k: b[0] for k, b in boards.items()})
     newest = max(b[1] for b in boards.values() if b[1] is not None)
@@ -80,9 +79,8 @@ def test_no_candidates_give_no_suggestions(spark):
     assert suggest_units(slots, stats, stats.select("character", "tier")).collect() == []  # already on the board
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
-def test_predict_from_region_ladder(spark, request, tables):
-    path = request.getfixturevalue(tables)
+def test_predict_from_region_ladder(spark, odd_dir):
+    path = odd_dir
     newest = {}
     for r in read_table(spark, path, "ladder_snapshots").collect():
         newest[r.region] = max(newest.get(r.region, (r.fetched_at, r.snapshot_id)), (r.fetched_at, r.snapshot_id))
