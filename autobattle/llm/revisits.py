@@ -30,9 +30,11 @@ def canonical_url(url: Column) -> Column:
 
 def _lower_keys(headers: Column) -> Column:
     """Header fields as sorted ``(name, value)`` pairs in lower case, the last of each name."""
+    fields = "array<struct<name:string,value:string>>"
     pairs = F.transform(F.map_entries(headers), lambda e: F.struct(F.lower(e["key"]).alias("name"), e["value"].alias("value")))
-    last = F.filter(pairs, lambda p, i: ~F.exists(F.slice(pairs, i + 2, F.size(pairs)), lambda later: later["name"] == p["name"]))
-    return F.array_sort(F.coalesce(last, F.array().cast("array<struct<name:string,value:string>>")))
+    none = F.array().cast(fields)
+    last = F.aggregate(pairs, none, lambda kept, p: F.concat(F.filter(kept, lambda k: k["name"] != p["name"]), F.array(p)).cast(fields))
+    return F.array_sort(F.coalesce(last, none))
 
 
 def _field(headers: Column, name: str) -> Column:
