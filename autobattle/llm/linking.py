@@ -3,19 +3,29 @@
 Items are longs with a set of elements each; two items are similar if the
 Jaccard similarity of their sets reaches a threshold.  The groups are those
 that all similar pairs with a common key form, but most pairs need no
-comparison: items that others already connect are left out, and so are pairs
-that have too few elements in common to be similar.
+comparison: items that others already connect are left out, and so are most
+pairs that are not similar.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections.abc import Iterator
+from statistics import NormalDist
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from autobattle.llm.words import mix
 from autobattle.session import materialize
 
 NARROWER = 6  # steps of a round
 WORTHWHILE = 0.1  # part of the open items that a round must join for another one to follow
+FEW = 64  # a key with fewer items needs no finer ones
+SKETCH_BITS = 1024
+MISSED = 1e-4  # probability of missing a link in one of the last steps
 
 
 def jaccard(left: str, right: str):
@@ -107,30 +117,92 @@ def _similar(pairs: DataFrame, elements: DataFrame, threshold: float) -> DataFra
 
 
 def _remaining_links(rest: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
-    """All links ``(a, b)`` between items of different groups that share an open key.
-
-    Similar sets have most elements in common, so if each set's elements are put
-    in one order, the rarest first, then the first few of both have a common one:
-    a set of ``n`` can miss ``n - threshold * n`` of its elements at most.  Only
-    pairs with such an element are compared.
+    """Links ``(a, b)`` between items of different groups that share an open key.
+
+    The items of a small key meet each other.  Items whose key has ``n`` items,
+    ``FEW`` or more, meet if they also agree on one of many finer keys, each of
+    several least hashes.  The larger ``n``, the more hashes make a finer key, so
+    items of similarity ``threshold ** 2`` or less meet about ``n ** 1.5`` times
+    and not ``n ** 2`` times.  Of two items that meet, first short sketches are
+    compared, then the sets.  Either step misses a link with probability ``MISSED``.
     """
-    items = rest.groupBy("id").agg(F.first("component").alias("component"), F.collect_set("key").alias("keys"))
-    single = elements.select("id", F.size("elements").alias("size"), F.explode("elements").alias("element"))
-    counts = single.groupBy("element").agg(F.count("*").alias("times"))
-    rarest = Window.partitionBy("id").orderBy("times", "element")
-    first = (
-        single.join(counts, "element").withColumn("place", F.row_number().over(rarest))
-        .where((F.col("place") <= F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1) & (F.col("times") > 1))
-        .join(items, "id").select("element", "id", "size", "component", "keys")
-    )
-    first = materialize(first, "rarest-elements")
-    other = first.select("element", *(F.col(c).alias("other_" + c) for c in ("id", "size", "component", "keys")))
-    near = (
-        (F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component"))
-        & (F.least("size", "other_size") >= F.greatest("size", "other_size") * threshold - 1e-9) & F.arrays_overlap("keys", "other_keys")
+    level = F.floor(F.log("n") / math.log(FEW) + 1e-9).cast("int")
+    placed = rest.select("id", "component", "key", level.alias("level"))
+    few = placed.where("level = 0").select("id", "component", F.xxhash64("key").alias("key"))
+    many = placed.where("level > 0").groupBy("id").agg(F.first("component").alias("component"), F.collect_set("level").alias("levels"))
+    finer = many.join(elements, "id").select("id", "component", "levels", "elements").mapInArrow(
+        lambda batches: _finer_keys(batches, threshold), "id long, component long, key long"
     )
-    pairs = first.join(other, "element").where(near).select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
-    return _similar(pairs, elements, threshold)
+    keyed = materialize(few.union(finer), "finer-keys")
+    # Most items of a key are often in one group already: only the others look for partners.
+    mixed = keyed.groupBy("key").agg(F.mode("component").alias("main"), F.count_distinct("component").alias("groups")).where("groups > 1")
+    parts = [f"s{i}" for i in range(SKETCH_BITS // 64)]
+    sketches = elements.select("id", "elements").mapInArrow(_sketches, "id long, " + ", ".join(f"{s} long" for s in parts))
+    mixed = materialize(keyed.join(mixed.drop("groups"), "key").join(sketches, "id"), "mixed-keys")
+    other = mixed.select("key", F.col("id").alias("b"), F.col("component").alias("of_b"), *(F.col(s).alias("b_" + s) for s in parts))
+    apart = sum((F.bit_count(F.col(s).bitwiseXOR(F.col("b_" + s))) for s in parts), F.lit(0))
+    alike = F.expr("component != of_b and (of_b = main or id < b)") & (apart <= _most_apart(threshold))
+    met = mixed.where("component != main").join(other, (mixed["key"] == other["key"]) & alike)
+    links = _similar(met.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct(), elements, threshold)
+    # Finer keys of different keys can be equal.
+    keys = rest.groupBy("id").agg(F.collect_set("key").alias("keys"))
+    links = links.join(keys.select(F.col("id").alias("a"), F.col("keys").alias("keys_a")), "a").join(keys.withColumnRenamed("id", "b"), "b")
+    return links.where(F.arrays_overlap("keys_a", "keys")).select("a", "b")
+
+
+def finer_bands(level: int, threshold: float) -> tuple[int, int]:
+    """Number of finer keys, and of least hashes in each, for keys of ``FEW ** level`` items or more."""
+    rows = max(1, round(level * math.log(FEW) / (-2 * math.log(threshold))))
+    return math.ceil(math.log(MISSED) / math.log(1 - threshold**rows)), rows
+
+
+def _most_apart(threshold: float) -> int:
+    """In how many bits the sketches of similar sets differ at most: each differs with half the chance of a least hash."""
+    chance = (1 - threshold) / 2
+    spread = math.sqrt(SKETCH_BITS * chance * (1 - chance))
+    return math.ceil(SKETCH_BITS * chance - NormalDist().inv_cdf(MISSED) * spread)
+
+
+class LeastHashes:
+    """``count`` random hash functions; a set is known by its least value under each."""
+
+    def __init__(self, count: int, seed: int):
+        self.factor, self.start = np.random.default_rng(seed).integers(0, 2**32, (2, count), np.uint32)
+        self.factor |= np.uint32(1)
+
+    def of(self, members: np.ndarray) -> np.ndarray:
+        least = np.full(len(self.start), 2**32 - 1, np.uint32)
+        for at in range(0, len(members), 256):
+            np.minimum(least, (members[at : at + 256, None] * self.factor + self.start).min(axis=0), out=least)
+        return least
+
+
+def _finer_keys(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """A row for each item and finer key, for each of the item's levels."""
+    hashes = {}
+    for batch in batches:
+        for item, component, levels, members in zip(*(batch[c] for c in ("id", "component", "levels", "elements"))):
+            for level in levels.as_py():
+                bands, rows = finer_bands(level, threshold)
+                if level not in hashes:
+                    hashes[level] = LeastHashes(bands * rows, level)
+                keys = mix(np.arange(bands) + (level << 32))
+                for least in hashes[level].of(members.values.to_numpy().astype(np.uint32)).reshape(bands, rows).T:
+                    keys = mix(keys + least)
+                yield pa.record_batch(
+                    [pa.repeat(item, bands), pa.repeat(component, bands), pa.array(keys.view(np.int64))],
+                    names=["id", "component", "key"],
+                )
+
+
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One bit of each of ``SKETCH_BITS`` least hashes, packed into longs."""
+    hashes = LeastHashes(SKETCH_BITS, 0)
+    for batch in batches:
+        bits = [mix(hashes.of(members.values.to_numpy().astype(np.uint32))) & np.uint64(1) for members in batch["elements"]]
+        if bits:
+            packed = np.packbits(np.array(bits, np.uint8), axis=1).view(np.int64)
+            yield pa.record_batch([batch["id"], *map(pa.array, packed.T.copy())], names=["id", *(f"s{i}" for i in range(packed.shape[1]))])
 
 
 def components(links: DataFrame) -> DataFrame:

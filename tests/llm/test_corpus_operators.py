@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -233,3 +234,24 @@ def test_empty_tables_give_empty_results(spark, docs):
     assert repeated_passages.repeated_passages(none).count() == 0
     assert mixing.mix_sources(none).count() == 0
     assert packing.packed_documents(none, TOKENIZER).count() == 0
+
+
+def test_large_groups_need_few_comparisons_and_lose_no_link(spark, monkeypatch):
+    """One key holds many sets of similarity 0.6 or so, and a few pairs of similar ones."""
+    compared = []
+
+    def similar(pairs, elements, threshold):
+        compared.append(pairs.count())
+        return exact(pairs, elements, threshold)
+
+    exact = linking._similar
+    monkeypatch.setattr(linking, "_similar", similar)
+    draw = random.Random(5)
+    for n in (100, 500):
+        sets = [[x if draw.random() < 0.77 else 1000 * (i + 1) + x for x in range(150)] for i in range(n)]
+        sets += [[-x - 1 if x % 15 == 0 else y for x, y in enumerate(s)] for s in sets[:20]]
+        elements = spark.createDataFrame([(i, [hash((x, 7)) % 2**31 for x in s]) for i, s in enumerate(sets)], "id long, elements array<int>")
+        rest = elements.select(F.lit(1).alias("key"), "id", F.lit(len(sets)).alias("n"), F.col("id").alias("component"))
+        links = {(r.a, r.b) for r in linking._remaining_links(rest, elements, 0.8).collect()}
+        assert links == {(i, n + i) for i in range(20)}
+    assert compared[1] < 5 * max(compared[0], 20)
