@@ -5,7 +5,9 @@ words around them only, not on line ends: a passage pasted into the middle of
 a line is cut as in every other document.  Paragraphs that agree on a band of
 their MinHash signature are joined, checked against the exact Jaccard
 similarity of their five-word shingles and grouped by connected components.
-Of each group one paragraph stays; neighbouring removals form a passage.
+Of each group one paragraph stays.  Neighbouring removals form a passage, which
+then grows over the words on both sides as long as the whole of it stays
+similar to the copy that is left.
 """
 
 from __future__ import annotations
@@ -21,13 +23,16 @@ from pyspark.sql import functions as F
 
 from autobattle.llm.linking import shared_keys, similar_classes
 from autobattle.llm.marks import bitmap, marked
-from autobattle.llm.words import Words, mix, shingles
+from autobattle.llm.words import SHINGLE_WORDS, Words, mix, shingles
 from autobattle.session import materialize
 
 SIMILARITY = 0.8
 RECALL = 0.95
 BREAK_REACH = 6
 PASSAGE_WORDS = 16
+AROUND = 64  # words compared on each side of a run of equal paragraphs
+IN_STEP = 4
+CHANGES = [(1, 1), (1, 0), (0, 1), (2, 2), (2, 1), (1, 2), (2, 0), (0, 2)]
 TEXTS_AT_ONCE = 200
 MARKS = 2**27
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -154,18 +159,123 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     kept = places.select(F.col("id").alias("component"), F.col("doc").alias("kept"), F.col("first_word").alias("kept_word"))
     # The same place of a repeated row is not another copy.
     repeated = classes.where("id != component").join(kept, "component").join(places, "id").where("doc != kept or first_word != kept_word")
-    by_place = Window.partitionBy("doc").orderBy("first_word")
+    runs = materialize(_joined_runs(repeated), "paragraph-runs")
+    spans = _extended(runs, texts, threshold)
+    by_place = Window.partitionBy("doc").orderBy("first_word", "stop")
+    reached = F.max("stop").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        repeated.select("doc", "first_word", "words", "kept").distinct()
-        .withColumn("new", F.coalesce(F.lag(F.col("first_word") + F.col("words")).over(by_place) != F.col("first_word"), F.lit(True)))
-        .withColumn("run", F.sum(F.col("new").cast("int")).over(by_place))
+        spans.withColumn("new", F.coalesce(reached < F.col("first_word"), F.lit(True)))
+        .withColumn("run", F.sum(F.col("new").cast("int")).over(by_place.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("doc", "run")
-        .agg(F.min("first_word").alias("first_word"), F.sum("words").cast("int").alias("words"), F.min("kept").alias("kept_id"))
+        .agg(F.min("first_word").alias("first_word"), F.max("stop").alias("stop"), F.min("kept").alias("kept_id"))
+        .select(F.col("doc").alias(id_col), "first_word", (F.col("stop") - F.col("first_word")).alias("words"), "kept_id")
         .where(F.col("words") >= passage_words)
-        .select(F.col("doc").alias(id_col), "first_word", "words", "kept_id")
     )
 
 
+def _joined_runs(repeated: DataFrame) -> DataFrame:
+    """``(doc, first_word, stop, kept, kept_word, kept_stop)``: neighbouring paragraphs that are neighbours in the kept copy too."""
+    shift = F.col("first_word") - F.col("kept_word")
+    by_place = Window.partitionBy("doc", "kept", "shift").orderBy("first_word")
+    return (
+        repeated.select("doc", "first_word", "words", "kept", shift.alias("shift")).distinct()
+        .withColumn("new", F.coalesce(F.lag(F.col("first_word") + F.col("words")).over(by_place) != F.col("first_word"), F.lit(True)))
+        .withColumn("run", F.sum(F.col("new").cast("int")).over(by_place))
+        .groupBy("doc", "kept", "shift", "run")
+        .agg(F.min("first_word").alias("first_word"), F.max(F.col("first_word") + F.col("words")).alias("stop"))
+        .select("doc", "first_word", "stop", "kept", (F.col("first_word") - F.col("shift")).alias("kept_word"),
+                (F.col("stop") - F.col("shift")).alias("kept_stop"))
+    )
+
+
+def _extended(runs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """``(doc, first_word, stop, kept)``: the runs with the words around them that their kept copy has too.
+
+    A run ends where a paragraph differs, which can be due to a single word.
+    The words on both sides are compared one by one, and the passage grows over
+    changed words as long as the whole of it stays similar to the kept one.
+    """
+    ends = [("doc", "first_word", -1), ("doc", "stop", 1), ("kept", "kept_word", -1), ("kept", "kept_stop", 1)]
+    wanted = None
+    for doc, place, side in ends:
+        part = runs.select(F.col(doc).alias("id"), F.struct(F.col(place).alias("place"), F.lit(side).alias("side")).alias("end"))
+        wanted = part if wanted is None else wanted.union(part)
+    wanted = wanted.groupBy("id").agg(F.collect_set("end").alias("ends"))
+    around = materialize(
+        texts.dropDuplicates(["id"]).join(wanted, "id").mapInArrow(_words_around, "id long, place int, side int, near array<int>"),
+        "words-around",
+    )
+    for i, (doc, place, side) in enumerate(ends):
+        near = around.where(F.col("side") == side).select(F.col("id").alias(doc), F.col("place").alias(place), F.col("near").alias(f"near{i}"))
+        runs = runs.join(near, [doc, place])
+    return runs.select("doc", "first_word", "stop", "kept", *(f"near{i}" for i in range(4))).mapInArrow(
+        lambda batches: _grown(batches, threshold), "doc long, first_word int, stop int, kept long"
+    )
+
+
+def _words_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashed words before (side -1, nearest first) or after (side 1) each wanted place."""
+    for part in _split(batches):
+        words = Words(part["text"].to_pylist())
+        hashes = (words.hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        rows = []
+        for i, (doc, ends) in enumerate(zip(part["id"].to_pylist(), part["ends"].to_pylist())):
+            own = hashes[words.offsets[i] : words.offsets[i + 1]]
+            for end in ends:
+                at = end["place"]
+                near = own[max(at - AROUND, 0) : at][::-1] if end["side"] < 0 else own[at : at + AROUND]
+                rows.append((doc, at, end["side"], near))
+        if rows:
+            types = pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int32())
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["id", "place", "side", "near"])
+
+
+def common_words(own: list[int], kept: list[int]) -> list[tuple[int, int]]:
+    """How far two lists of words agree from their start: ``(words of own, changes so far)`` before each change and at the end.
+
+    A change is up to two words replaced, added or left out; ``IN_STEP`` equal words must follow it.
+    """
+    i = j = changes = 0
+    reached = []
+    while True:
+        while i < len(own) and j < len(kept) and own[i] == kept[j]:
+            i, j = i + 1, j + 1
+        reached.append((i, changes))
+        for a, b in CHANGES:
+            after = own[i + a : i + a + IN_STEP]
+            if len(after) == IN_STEP and after == kept[j + b : j + b + IN_STEP]:
+                i, j, changes = i + a, j + b, changes + max(a, b)
+                break
+        else:
+            return reached
+
+
+def _grown(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        first, stop = (batch[c].to_numpy().copy() for c in ("first_word", "stop"))
+        sides = zip(*(batch[f"near{i}"].to_pylist() for i in range(4)))
+        for row, (before, after, kept_before, kept_after) in enumerate(sides):
+            words = int(stop[row] - first[row])
+            left, right = max(
+                (
+                    (a, b)
+                    for a, left_changes in common_words(before, kept_before)
+                    for b, right_changes in common_words(after, kept_after)
+                    if still_similar(words + a + b, left_changes + right_changes, threshold)
+                ),
+                key=sum,
+            )
+            first[row] -= left
+            stop[row] += right
+        yield pa.record_batch([batch["doc"], pa.array(first), pa.array(stop), batch["kept"]], names=["doc", "first_word", "stop", "kept"])
+
+
+def still_similar(words: int, changes: int, threshold: float) -> bool:
+    """Whether passages of that many words reach the threshold: a changed word is in five shingles of each at most."""
+    shingled, changed = words - SHINGLE_WORDS + 1, changes * SHINGLE_WORDS
+    return changes == 0 or shingled - changed >= threshold * (shingled + changed)
+
+
 def _without(text: str | None, passages) -> str | None:
     if text is None or passages is None:
         return text

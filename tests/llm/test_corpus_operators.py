@@ -255,3 +255,32 @@ def test_large_groups_need_few_comparisons_and_lose_no_link(spark, monkeypatch):
         links = {(r.a, r.b) for r in linking._remaining_links(rest, elements, 0.8).collect()}
         assert links == {(i, n + i) for i in range(20)}
     assert compared[1] < 5 * max(compared[0], 20)
+
+
+def test_near_copies_of_short_passages_are_found_whole(spark):
+    """55 made-up words, repeated in another document with one of them changed."""
+    rows = []
+    for i in range(150):
+        passage = made_up_text(1000 + i, 55).split()
+        changed = [*passage]
+        changed[(7 * i) % 55] = "changed"
+        rows += [(2 * i, " ".join([made_up_text(3000 + i, 40), *passage, made_up_text(4000 + i, 40)]))]
+        rows += [(2 * i + 1, " ".join([made_up_text(5000 + i, 30), *changed, made_up_text(6000 + i, 30)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeated_passages.repeated_passages(docs).collect()
+    cut, outside = defaultdict(int), 0
+    for r in found:
+        start = 30 if r.doc_id % 2 else 40
+        inside = min(r.first_word + r.words, start + 55) - max(r.first_word, start)
+        cut[r.doc_id // 2] += inside
+        outside += r.words - inside
+    assert len(cut) >= 0.9 * 150
+    assert sum(cut.values()) >= 0.9 * 150 * 55
+    assert outside < 0.01 * 150 * 55  # a similar paragraph can start a word or two early
+
+
+def test_passages_grow_over_few_changes_only():
+    assert repeated_passages.common_words([1, 2, 3, 9, 4, 5, 6, 7], [1, 2, 3, 8, 4, 5, 6, 7, 0]) == [(3, 0), (8, 1)]
+    assert repeated_passages.common_words([9, 4, 5, 6, 7], [4, 5, 6, 7]) == [(0, 0), (5, 1)]
+    assert repeated_passages.common_words([], [1]) == [(0, 0)]
+    assert repeated_passages.still_similar(55, 1, 0.8) and not repeated_passages.still_similar(40, 1, 0.8)
