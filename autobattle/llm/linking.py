@@ -24,6 +24,7 @@ from autobattle.session import materialize
 NARROWER = 6  # steps of a round
 WORTHWHILE = 0.1  # part of the open items that a round must join for another one to follow
 FEW = 64  # a key with fewer items needs no finer ones
+SHORT = 64  # sets of up to so many elements are found by their rarest ones
 SKETCH_BITS = 1024
 MISSED = 1e-4  # probability of missing a link in one of the last steps
 
@@ -119,6 +120,45 @@ def _similar(pairs: DataFrame, elements: DataFrame, threshold: float) -> DataFra
 def _remaining_links(rest: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
     """Links ``(a, b)`` between items of different groups that share an open key.
 
+    Two items that both have more than ``SHORT * threshold`` elements meet by
+    :func:`_long_links`, two with ``SHORT`` or fewer by :func:`_short_links`; similar
+    items are always near enough in size for one of them.
+    """
+    size = F.size("elements")
+    long = elements.where(size > SHORT * threshold)
+    links = _short_links(rest, elements.where(size <= SHORT), threshold)
+    if not long.isEmpty():
+        links = links.union(_long_links(rest.join(long.select("id"), "id", "left_semi"), long, threshold)).distinct()
+    # Items can meet without a common key.
+    keys = rest.groupBy("id").agg(F.collect_set("key").alias("keys"))
+    links = links.join(keys.select(F.col("id").alias("a"), F.col("keys").alias("keys_a")), "a").join(keys.withColumnRenamed("id", "b"), "b")
+    return links.where(F.arrays_overlap("keys_a", "keys")).select("a", "b")
+
+
+def _short_links(rest: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
+    """All links ``(a, b)`` between items of different groups, found by their rarest elements.
+
+    A similar set lacks at most ``1 - threshold`` of an item's elements.  So among one more
+    than that of the rarest elements of both items, there is a common one.
+    """
+    groups = rest.select("id", "component").distinct()
+    members = elements.join(groups, "id").select("id", "component", F.explode("elements").alias("key"))
+    counts = members.groupBy("key").agg(F.count("*").alias("n"), (F.min("component") != F.max("component")).alias("mixed"))
+    ordered = members.join(counts, "key").groupBy("id", "component").agg(
+        F.sort_array(F.collect_list(F.struct("n", "key", "mixed"))).alias("rarest")
+    )
+    needed = F.size("rarest") - F.ceil(F.size("rarest") * threshold - 1e-9).cast("int") + 1
+    keyed = materialize(
+        ordered.select("id", "component", F.inline(F.slice("rarest", 1, needed))).where("mixed").select("id", "component", "key"),
+        "rarest-elements",
+    )
+    near = F.least(F.size("elements"), F.size("b_elements")) >= threshold * F.greatest(F.size("elements"), F.size("b_elements")) - 1e-9
+    return _meetings(keyed, elements, near & (jaccard("elements", "b_elements") >= threshold))
+
+
+def _long_links(rest: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
+    """Links ``(a, b)`` between items of different groups, found by their keys.
+
     The items of a small key meet each other.  Items whose key has ``n`` items,
     ``FEW`` or more, meet if they also agree on one of many finer keys, each of
     several least hashes.  The larger ``n``, the more hashes make a finer key, so
@@ -134,20 +174,24 @@ def _remaining_links(rest: DataFrame, elements: DataFrame, threshold: float) ->
         lambda batches: _finer_keys(batches, threshold), "id long, component long, key long"
     )
     keyed = materialize(few.union(finer), "finer-keys")
-    # Most items of a key are often in one group already: only the others look for partners.
-    mixed = keyed.groupBy("key").agg(F.mode("component").alias("main"), F.count_distinct("component").alias("groups")).where("groups > 1")
     parts = [f"s{i}" for i in range(SKETCH_BITS // 64)]
     sketches = elements.select("id", "elements").mapInArrow(_sketches, "id long, " + ", ".join(f"{s} long" for s in parts))
-    mixed = materialize(keyed.join(mixed.drop("groups"), "key").join(sketches, "id"), "mixed-keys")
-    other = mixed.select("key", F.col("id").alias("b"), F.col("component").alias("of_b"), *(F.col(s).alias("b_" + s) for s in parts))
     apart = sum((F.bit_count(F.col(s).bitwiseXOR(F.col("b_" + s))) for s in parts), F.lit(0))
-    alike = F.expr("component != of_b and (of_b = main or id < b)") & (apart <= _most_apart(threshold))
-    met = mixed.where("component != main").join(other, (mixed["key"] == other["key"]) & alike)
-    links = _similar(met.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct(), elements, threshold)
-    # Finer keys of different keys can be equal.
-    keys = rest.groupBy("id").agg(F.collect_set("key").alias("keys"))
-    links = links.join(keys.select(F.col("id").alias("a"), F.col("keys").alias("keys_a")), "a").join(keys.withColumnRenamed("id", "b"), "b")
-    return links.where(F.arrays_overlap("keys_a", "keys")).select("a", "b")
+    return _similar(_meetings(keyed, sketches, apart <= _most_apart(threshold)), elements, threshold)
+
+
+def _meetings(keyed: DataFrame, details: DataFrame, alike: Column) -> DataFrame:
+    """Pairs ``(a, b)`` of items ``(id, component, key)`` of different groups that share a key and are ``alike``.
+
+    ``alike`` compares the columns of ``details``, which the second item has with the prefix ``b_``.
+    """
+    # Most items of a key are often in one group already: only the others look for partners.
+    mixed = keyed.groupBy("key").agg(F.mode("component").alias("main"), F.count_distinct("component").alias("groups")).where("groups > 1")
+    mixed = materialize(keyed.join(mixed.drop("groups"), "key").join(details, "id"), "mixed-keys")
+    other = mixed.select("key", *(F.col(c).alias("b_" + c) for c in mixed.columns if c not in ("key", "main")))
+    apart = F.expr("component != b_component and (b_component = main or id < b_id)")
+    met = mixed.where("component != main").join(other, (mixed["key"] == other["key"]) & apart & alike)
+    return met.select(F.least("id", "b_id").alias("a"), F.greatest("id", "b_id").alias("b")).distinct()
 
 
 def finer_bands(level: int, threshold: float) -> tuple[int, int]:

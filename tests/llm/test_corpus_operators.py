@@ -257,6 +257,26 @@ def test_large_groups_need_few_comparisons_and_lose_no_link(spark, monkeypatch):
     assert compared[1] < 5 * max(compared[0], 20)
 
 
+def test_short_sets_of_a_large_group_need_few_keys(spark, monkeypatch):
+    """5,000 sets of nine share one key and one element; twenty pairs of them are similar."""
+    stored = []
+
+    def materialize(df, name):
+        out = write(df, name)
+        stored.append(out.count())
+        return out
+
+    write = linking.materialize
+    monkeypatch.setattr(linking, "materialize", materialize)
+    n = 5000
+    sets = [[0, *range(8 * i + 1, 8 * i + 9)] for i in range(n)]
+    sets += [[*s[:8], -s[8]] for s in sets[:20]]
+    elements = spark.createDataFrame(list(enumerate(sets)), "id long, elements array<int>")
+    rest = elements.select(F.lit(1).alias("key"), "id", F.lit(len(sets)).alias("n"), F.col("id").alias("component"))
+    assert {(r.a, r.b) for r in linking._remaining_links(rest, elements, 0.8).collect()} == {(i, n + i) for i in range(20)}
+    assert sum(stored) < 10 * n
+
+
 def test_near_copies_of_short_passages_are_found_whole(spark):
     """55 made-up words, repeated in another document with one of them changed."""
     rows = []
