@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from autobattle.functions.barrier import evaluate_once
 from autobattle.functions.literal_text import to_strict_json
 
+DOCUMENTS_AT_ONCE = 100
+
 
 def pseudonym(secret: bytes, kind: str, name: str) -> str:
     """The pseudonym of a ``kind`` of id, 64 hex digits."""
@@ -42,24 +44,27 @@ def without_names(document: dict, secret: bytes) -> dict:
     return document
 
 
+def _renamed(batches: Iterator[pa.RecordBatch], secret: bytes) -> Iterator[pa.RecordBatch]:
+    """The batches in small parts, as a document takes many times its text's memory while it is rewritten."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+            part = batch.slice(at, DOCUMENTS_AT_ONCE)
+            ids = [None if m is None else pseudonym(secret, "match", m) for m in part["match_id"].to_pylist()]
+            values = [json.dumps(without_names(json.loads(v.as_py()), secret)) for v in part["value"]]
+            yield pa.record_batch(
+                [pa.array(ids, pa.string()), part["region"], part["fetched_at"], pa.array(values, pa.string())],
+                names=["match_id", "region", "fetched_at", "value"],
+            )
+
+
 def anonymous_documents(landed: DataFrame, secret: bytes) -> DataFrame:
     """``(match_id, region, fetched_at, value)`` of the landed documents that can be read, without names.
 
     Rows whose ``value`` is not a whole JSON object or Python dump of a dict are
     left out; repeated rows stay.  A null ``match_id`` stays null.
     """
-
-    def renamed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [None if m is None else pseudonym(secret, "match", m) for m in batch["match_id"].to_pylist()]
-            values = [json.dumps(without_names(json.loads(v), secret)) for v in batch["value"].to_pylist()]
-            yield pa.record_batch(
-                [pa.array(ids, pa.string()), batch["region"], batch["fetched_at"], pa.array(values, pa.string())],
-                names=["match_id", "region", "fetched_at", "value"],
-            )
-
     read = evaluate_once(landed.select("match_id", "region", "fetched_at", "value"), document=to_strict_json(F.col("value")))
     readable = read.where(F.col("document").startswith("{")).select("match_id", "region", "fetched_at", F.col("document").alias("value"))
     return readable.mapInArrow(
-        renamed, "match_id string, region string, fetched_at timestamp, value string"
+        lambda batches: _renamed(batches, secret), "match_id string, region string, fetched_at timestamp, value string"
     )

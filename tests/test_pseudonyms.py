@@ -2,6 +2,9 @@
 
 import json
 
+import pyarrow as pa
+
+from autobattle.operators import pseudonyms
 from autobattle.plans import boards, documents
 from autobattle.sources.tables import read_table
 from tests import brute
@@ -39,3 +42,12 @@ def test_equal_secrets_give_equal_pseudonyms(spark, odd_dir):
 
     assert ids(SECRET) == ids(SECRET)
     assert not (ids(SECRET) & ids(None)) - {None}
+
+
+def test_many_documents_are_renamed_in_small_parts():
+    n = 1050
+    batch = pa.record_batch({"match_id": [f"m{i}" for i in range(n)], "region": ["na1"] * n, "fetched_at": [0] * n,
+                             "value": [f'{{"number": {i}}}' for i in range(n)]})
+    parts = list(pseudonyms._renamed(iter([batch]), SECRET))
+    assert max(p.num_rows for p in parts) <= 100
+    assert [json.loads(v)["number"] for p in parts for v in p["value"].to_pylist()] == list(range(n))
