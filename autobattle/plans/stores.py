@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autobattle.operators import boards as board_ops
-from autobattle.operators.documents import parse_documents
+from autobattle.operators.documents import boards_of, parse_documents
 from autobattle.session import materialize, new_work_path
 from autobattle.sources.table_store import TableStore, day_batches
 from autobattle.sources.tables import read_table
@@ -189,18 +189,22 @@ def incremental_unit_stats_into(spark: SparkSession, history_lines: DataFrame, s
         spark, store_path, replace={"stats": UNIT_STATS_SCHEMA},
         append={"counted": COUNTED_BOARDS_SCHEMA, "applied": APPLIED_ROWS_SCHEMA},
     )
-    for batch_id, batch in day_batches(new_rows(store, history_lines), "crawled_at", "history-arrivals"):
+    # All days are parsed at once: a single day is too little work for a cluster, and its boards are far smaller than its text.
+    parsed = parse_documents(new_rows(store, history_lines))
+    match = F.struct(F.col("doc.match_id").alias("match_id"), boards_of(F.col("doc.participants")).alias("boards"))
+    arrivals = parsed.select("crawled_at", "landed_row", F.when(F.col("error").isNull(), match).alias("match"))
+    for batch_id, batch in day_batches(arrivals, "crawled_at", "history-arrivals"):
         store.apply(batch_id, lambda t, b=batch: count_new_boards(t, b) | {"applied": b.select("landed_row")})
     return store.read("stats")
 
 
 def count_new_boards(tables: dict[str, DataFrame], batch: DataFrame) -> dict[str, DataFrame]:
     """One batch step: boards of keys never counted before, and the new statistics."""
-    boards = board_ops.dedup_boards(board_ops.document_boards(parse_documents(batch)))
+    boards = board_ops.dedup_boards(batch.select("match.match_id", F.inline("match.boards")))
     counted = tables["counted"].select("match_id", "placement")
     new = boards.join(counted, ["match_id", "placement"], "left_anti").select("match_id", "placement", "units")
     # The new boards feed two outputs; storing them once keeps them from
-    # being recomputed (and re-parsed) for the second one.
+    # being recomputed for the second one.
     new = materialize(new, "new-boards")
     delta = board_ops.unit_avg_placement(board_ops.explode_units(new))
     return {"counted": new, "stats": merge_unit_stats(tables["stats"], delta)}

@@ -71,6 +71,19 @@ def test_incremental_statistics_count_each_key_from_its_first_batch(spark, odd_d
             for r in stores.incremental_unit_stats_into(spark, lines, path).collect()} == want
 
 
+def test_days_of_history_hold_parsed_boards_and_no_text(spark, odd_dir, monkeypatch):
+    split = []
+
+    def day_batches(df, *args):
+        split.append(df.columns)
+        return batches(df, *args)
+
+    batches = stores.day_batches
+    monkeypatch.setattr(stores, "day_batches", day_batches)
+    stores.incremental_unit_stats_into(spark, read_table(spark, odd_dir, "history_lines"), fresh("parsed-days"))
+    assert split == [["crawled_at", "landed_row", "match"]]
+
+
 def test_replayed_batch_changes_nothing(spark):
     store = TableStore(spark, fresh("store"), replace={"t": "k int, v int"}, append={"log": "k int"})
     add = spark.createDataFrame([(1, 1)], "k int, v int")
