@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from autobattle.llm.linking import shared_keys, similar_classes
-from autobattle.llm.marks import bitmap, marked
+from autobattle.llm.marks import among, bitmap, marked
 from autobattle.llm.words import SHINGLE_WORDS, Words, mix, shingles
 from autobattle.session import materialize
 
@@ -35,6 +35,7 @@ IN_STEP = 4
 CHANGES = [(1, 1), (1, 0), (0, 1), (2, 2), (2, 1), (1, 2), (2, 0), (0, 2)]
 TEXTS_AT_ONCE = 200
 MARKS = 2**27
+ID_MARKS = 2**25
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -201,8 +202,9 @@ def _extended(runs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
         part = runs.select(F.col(doc).alias("id"), F.struct(F.col(place).alias("place"), F.lit(side).alias("side")).alias("end"))
         wanted = part if wanted is None else wanted.union(part)
     wanted = wanted.groupBy("id").agg(F.collect_set("end").alias("ends"))
+    needed = texts.where(among("id", runs.select("doc").union(runs.select("kept")), ID_MARKS))
     around = materialize(
-        texts.dropDuplicates(["id"]).join(wanted, "id").mapInArrow(_words_around, "id long, place int, side int, near array<int>"),
+        needed.dropDuplicates(["id"]).join(wanted, "id").mapInArrow(_words_around, "id long, place int, side int, near array<int>"),
         "words-around",
     )
     for i, (doc, place, side) in enumerate(ends):
@@ -288,8 +290,13 @@ def _without(text: str | None, passages) -> str | None:
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with each of the ``passages`` cut out of its text; all rows and columns stay."""
+    """``docs`` with each of the ``passages`` cut out of its text; all rows and columns stay.
+
+    Most documents without passages are not moved.
+    """
     cut = F.udf(_without, "string")
-    spans = passages.groupBy(id_col).agg(F.collect_list(F.struct("first_word", "words")).alias("_passages"))
+    spans = materialize(passages.groupBy(id_col).agg(F.collect_list(F.struct("first_word", "words")).alias("_passages")), "passages")
+    touched = among(id_col, spans, ID_MARKS)
     ids, texts = docs.columns, F.when(F.col("_passages").isNull(), F.col(text_col)).otherwise(cut(F.col(text_col), F.col("_passages")))
-    return docs.join(spans, id_col, "left").select(*(texts.alias(c) if c == text_col else F.col(c) for c in ids))
+    changed = docs.where(touched).join(spans, id_col, "left").select(*(texts.alias(c) if c == text_col else F.col(c) for c in ids))
+    return changed.union(docs.where(~touched))

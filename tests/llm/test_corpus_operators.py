@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from autobattle.llm import fingerprints, licenses, linking, mixing, near_duplicates, packing, quality, repeated_passages, revisits, topk, url_filter
+from autobattle.llm.marks import among
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 # The extra columns have names that the operators use themselves.
@@ -304,3 +305,10 @@ def test_passages_grow_over_few_changes_only():
     assert repeated_passages.common_words([9, 4, 5, 6, 7], [4, 5, 6, 7]) == [(0, 0), (5, 1)]
     assert repeated_passages.common_words([], [1]) == [(0, 0)]
     assert repeated_passages.still_similar(55, 1, 0.8) and not repeated_passages.still_similar(40, 1, 0.8)
+
+
+def test_a_bitmap_of_ids_leaves_out_most_other_rows(spark):
+    wanted = spark.createDataFrame([(i * 97,) for i in range(20)], "id bigint")
+    found = spark.range(5000).withColumnRenamed("id", "doc_id").where(among("doc_id", wanted, 2**20))
+    ids = {r.doc_id for r in found.collect()}
+    assert {i * 97 for i in range(20)} <= ids and len(ids) < 40
