@@ -40,7 +40,7 @@ HISTORY_LINE_SCHEMA = "file_name string, crawled_at timestamp, line_no int, valu
 MATCH_DOCUMENT_ROW_SCHEMA = "match_id string, region string, fetched_at timestamp, value string"
 BOARD_CHANGE_SCHEMA = "match_id string, placement int, units array<struct<character_id:string,rarity:int,tier:int>>"
 DOCUMENT_SCHEMA = MATCH_DOCUMENT_ROW_SCHEMA
-HOURLY_COUNTS_SCHEMA = "window_start timestamp, lines bigint, versions bigint, files bigint"
+VERSION_LINES_SCHEMA = "window_start timestamp, file_name string, crawled_at timestamp, lines bigint"
 UNITS_AS_LISTS = "array<array<string>>"
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -234,35 +234,29 @@ def emitted_documents(spark: SparkSession, out: str) -> DataFrame:
 
 
 def counts_store(spark: SparkSession, out: str) -> TableStore:
-    return TableStore(spark, f"{out}/tables", replace={"hourly": HOURLY_COUNTS_SCHEMA})
+    return TableStore(spark, f"{out}/tables", append={"versions": VERSION_LINES_SCHEMA})
 
 
 def start_hourly_counts(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Exact hourly line, version and file counts on crawled_at, late rows included."""
-    hourly = lines.select(
-        F.timestamp_micros(F.floor(F.unix_micros("crawled_at") / MICROS_PER_HOUR) * MICROS_PER_HOUR).alias("window_start"),
-        "file_name",
-        F.unix_micros("crawled_at").alias("crawled_at_us"),
-    )
-    counts = hourly.groupBy("window_start").applyInPandasWithState(
-        state_functions.hourly_counts,
-        HOURLY_COUNTS_SCHEMA,
-        "lines bigint, versions_json string, files_json string",
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    store = counts_store(lines.sparkSession, out)
+    """Exact hourly line, version and file counts on crawled_at, late rows included.
 
-    def apply(updated: DataFrame, batch_id: int) -> None:
-        def step(tables):
-            kept = tables["hourly"].join(updated.select("window_start"), ["window_start"], "left_anti")
-            return {"hourly": kept.unionByName(updated.select(*[c.split()[0] for c in HOURLY_COUNTS_SCHEMA.split(", ")]))}
+    Each micro-batch adds its lines per file version, so the lines of a busy hour
+    are counted where they are read and not brought together.
+    """
+    store = counts_store(lines.sparkSession, out)
+    hour = F.timestamp_micros(F.floor(F.unix_micros("crawled_at") / MICROS_PER_HOUR) * MICROS_PER_HOUR)
+    dated = lines.select(hour.alias("window_start"), "file_name", "crawled_at")
 
-        store.apply(_batch_key(checkpoint, batch_id), step)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        versions = batch.groupBy("window_start", "file_name", "crawled_at").agg(F.count("*").alias("lines"))
+        store.apply(_batch_key(checkpoint, batch_id), lambda tables: {"versions": versions})
 
-    writer = counts.writeStream.option("checkpointLocation", checkpoint).outputMode("update").foreachBatch(apply)
+    writer = dated.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _trigger(writer, available_now).start()
 
 
 def hourly_counts(spark: SparkSession, out: str) -> DataFrame:
-    return counts_store(spark, out).read("hourly")
+    """One row per hour; a version or file that came in several micro-batches counts once."""
+    versions = counts_store(spark, out).read("versions").groupBy("window_start", "file_name", "crawled_at").agg(F.sum("lines").alias("lines"))
+    files = versions.groupBy("window_start", "file_name").agg(F.sum("lines").alias("lines"), F.count("*").alias("versions"))
+    return files.groupBy("window_start").agg(F.sum("lines").alias("lines"), F.sum("versions").alias("versions"), F.count("*").alias("files"))

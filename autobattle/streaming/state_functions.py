@@ -70,25 +70,3 @@ def first_landing(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator
     yield pd.DataFrame(
         {"region": [key[0]], "match_id": [key[1]], "fetched_at": [best["fetched_at"]], "value": [best["value"]]}
     )
-
-
-def hourly_counts(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Exact lines / distinct versions / distinct files of one hour window.
-
-    The state keeps the window's distinct versions and files, so late rows
-    update the counts without double counting.
-    """
-    if state.exists:
-        lines, versions_json, files_json = state.get
-        versions = set(map(tuple, json.loads(versions_json)))
-        files = set(json.loads(files_json))
-    else:
-        lines, versions, files = 0, set(), set()
-    for pdf in frames:
-        lines += len(pdf)
-        versions.update(zip(pdf["file_name"], pdf["crawled_at_us"].astype("int64")))
-        files.update(pdf["file_name"])
-    state.update((int(lines), json.dumps(sorted(versions)), json.dumps(sorted(files))))
-    yield pd.DataFrame(
-        {"window_start": [key[0]], "lines": [lines], "versions": [len(versions)], "files": [len(files)]}
-    )
