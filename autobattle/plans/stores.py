@@ -11,10 +11,8 @@ from autobattle.session import materialize, new_work_path
 from autobattle.sources.table_store import TableStore, day_batches
 from autobattle.sources.tables import read_table
 
-DOCUMENT_STORE_SCHEMA = (
-    "region string, match_id string, fetched_at timestamp, first_fetched_at timestamp, "
-    "value string, landings bigint"
-)
+DOCUMENT_STORE_SCHEMA = "region string, match_id string, fetched_at timestamp, first_fetched_at timestamp, landings bigint"
+TEXTS_SCHEMA = "region string, match_id string, fetched_at timestamp, value string"
 SUMMONER_STORE_SCHEMA = (
     "region string, puuid string, summoner_id string, name string, summoner_level int, "
     "revision_date timestamp, fetched_at timestamp, name_fetched_at timestamp, fetches bigint"
@@ -41,7 +39,7 @@ def _present(s: Column, value: Column) -> Column:
 
 
 def merge_document_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Upsert landings into the one-row-per-(region, match_id) document table.
+    """Upsert landings into the one-row-per-(region, match_id) table of current documents.
 
     The latest non-NULL landing wins; the first fetch time and the landing
     count accumulate.  NULL values never create or replace a document.
@@ -50,40 +48,47 @@ def merge_document_batch(current: DataFrame, batch: DataFrame) -> DataFrame:
         batch.where(F.col("value").isNotNull())
         .groupBy("region", "match_id")
         .agg(
-            F.max(F.struct("fetched_at", "value")).alias("b_latest"),
+            F.max("fetched_at").alias("b_latest"),
             F.min("fetched_at").alias("b_first"),
             F.count(F.lit(1)).alias("b_landings"),
         )
     )
-    s = current.select(
-        "region",
-        "match_id",
-        F.struct("fetched_at", "value").alias("s_latest"),
-        F.col("first_fetched_at").alias("s_first"),
-        F.col("landings").alias("s_landings"),
-    )
-    merged = s.join(incoming, ["region", "match_id"], "full_outer").select(
+    return current.join(incoming, ["region", "match_id"], "full_outer").select(
         "region",
         "match_id",
-        F.greatest("s_latest", "b_latest").alias("latest"),
-        F.least("s_first", "b_first").alias("first_fetched_at"),
-        (F.coalesce("s_landings", F.lit(0)) + F.coalesce("b_landings", F.lit(0))).alias("landings"),
+        F.greatest("fetched_at", "b_latest").alias("fetched_at"),
+        F.least("first_fetched_at", "b_first").alias("first_fetched_at"),
+        (F.coalesce("landings", F.lit(0)) + F.coalesce("b_landings", F.lit(0))).cast("bigint").alias("landings"),
     )
-    return merged.select(
-        "region", "match_id", "latest.fetched_at", "first_fetched_at", "latest.value", F.col("landings").cast("bigint")
+
+
+def current_documents(store: TableStore) -> DataFrame:
+    """One row per document of the store, with the text of its latest landing."""
+    texts = store.read("texts").select("region", "match_id", "fetched_at", "value", F.lit(None).cast("timestamp").alias("first_fetched_at"), F.lit(None).cast("bigint").alias("landings"))
+    rows = texts.unionByName(store.read("documents").withColumn("value", F.lit(None).cast("string")))
+    # Grouping brings a text to its document in one move, also if a key is null.
+    found = rows.groupBy("region", "match_id", "fetched_at").agg(
+        F.max("first_fetched_at").alias("first_fetched_at"), F.max("value").alias("value"), F.max("landings").alias("landings")
     )
+    return found.where("landings is not null")
 
 
 def merge_match_documents_into(spark: SparkSession, match_documents: DataFrame, store_path: str) -> DataFrame:
-    """Apply landings not seen before in daily batches, oldest first, and return the store."""
+    """Apply landings not seen before in daily batches, oldest first, and return the store.
+
+    A batch rewrites the keyed table of documents without their texts, and only
+    adds the texts that landed with it.
+    """
     store = TableStore(
-        spark, store_path, replace={"documents": DOCUMENT_STORE_SCHEMA}, append={"applied": APPLIED_ROWS_SCHEMA}
+        spark, store_path, replace={"documents": DOCUMENT_STORE_SCHEMA}, append={"texts": TEXTS_SCHEMA, "applied": APPLIED_ROWS_SCHEMA}
     )
     for batch_id, batch in day_batches(new_rows(store, match_documents), "fetched_at", "document-landings"):
         store.apply(batch_id, lambda t, b=batch: {
-            "documents": merge_document_batch(t["documents"], b), "applied": b.select("landed_row")
+            "documents": merge_document_batch(t["documents"], b),
+            "texts": b.where("value is not null").select("region", "match_id", "fetched_at", "value"),
+            "applied": b.select("landed_row"),
         })
-    return store.read("documents")
+    return current_documents(store)
 
 
 def merge_match_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -236,3 +236,12 @@ def test_late_history_lines_are_counted_once(spark, odd_dir):
     both = stores.incremental_unit_stats_into(spark, lines, path)
     whole = stores.incremental_unit_stats_into(spark, lines, fresh("all-lines"))
     assert both.agg({"n": "sum"}).first()[0] == whole.agg({"n": "sum"}).first()[0]
+
+
+def test_a_batch_of_documents_stores_only_its_own_texts(spark):
+    schema = "match_id string, region string, fetched_at timestamp, value string"
+    rows = [(f"NA1_{i}", "na1", dt.datetime(2026, 1, 5 + i), "{}") for i in range(3)]
+    path = fresh("document-texts")
+    assert stores.merge_match_documents_into(spark, spark.createDataFrame(rows, schema), path).count() == 3
+    assert spark.read.parquet(f"{path}/tables/texts").count() == 3
+    assert "value" not in spark.read.parquet(f"{path}/tables/documents").columns
