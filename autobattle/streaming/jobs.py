@@ -1,8 +1,8 @@
 """Structured Streaming jobs over arriving history lines and match documents.
 
 History lines and documents land as Parquet files in a folder; each job
-reads new files as they arrive, keeps its state in Spark's state store
-(checkpointed under ``checkpoint``) and commits its output tables through a
+reads new files as they arrive, notes its progress (and the document job its
+state) under ``checkpoint`` and commits its output tables through a
 :class:`~autobattle.sources.table_store.TableStore`, whose batch log makes a
 replayed micro-batch a no-op.  A restart with the same checkpoint and output
 folders therefore neither loses nor double-counts rows.
@@ -12,9 +12,9 @@ Board jobs run in two steps, so every document is parsed once:
 1. ``start_typed_history``: parse each line into typed fields and write them
    to a file sink partitioned by ``status`` (``valid`` / ``defective``,
    with the reason), which sets defective lines aside.
-2. ``start_board_updates``: from the valid typed lines, keep the least units
-   list of each board key in state; when a key's board changes, append the
-   new board to a change table and move the unit statistics by the
+2. ``start_board_updates``: compare the boards of the valid typed lines with
+   the least units list of each key so far; when a key's board changes, append
+   the new board to a change table and move the unit statistics by the
    difference between the old and the new board.
 """
 
@@ -29,6 +29,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from autobattle.operators import boards as board_ops
 from autobattle.operators.documents import parse_documents
 from autobattle.plans.stores import UNIT_STATS_SCHEMA, merge_unit_stats
+from autobattle.session import materialize
 from autobattle.sources.table_store import TableStore
 from autobattle.streaming import state_functions
 
@@ -41,7 +42,6 @@ MATCH_DOCUMENT_ROW_SCHEMA = "match_id string, region string, fetched_at timestam
 BOARD_CHANGE_SCHEMA = "match_id string, placement int, units array<struct<character_id:string,rarity:int,tier:int>>"
 DOCUMENT_SCHEMA = MATCH_DOCUMENT_ROW_SCHEMA
 VERSION_LINES_SCHEMA = "window_start timestamp, file_name string, crawled_at timestamp, lines bigint"
-UNITS_AS_LISTS = "array<array<string>>"
 MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -97,18 +97,6 @@ def defective_lines(spark: SparkSession, typed_path: str) -> DataFrame:
 # --- step 2: boards and statistics ----------------------------------------------------
 
 
-def _lists_to_units(col) -> F.Column:
-    parsed = F.from_json(col, UNITS_AS_LISTS)
-    return F.transform(
-        parsed,
-        lambda u: F.struct(
-            F.get(u, 0).alias("character_id"),
-            F.get(u, 1).cast("int").alias("rarity"),
-            F.get(u, 2).cast("int").alias("tier"),
-        ),
-    )
-
-
 def board_store(spark: SparkSession, out: str) -> TableStore:
     return TableStore(
         spark, f"{out}/tables", replace={"stats": UNIT_STATS_SCHEMA}, append={"board_changes": BOARD_CHANGE_SCHEMA}
@@ -125,15 +113,18 @@ def _batch_key(checkpoint: str, batch_id: int) -> str:
     return f"{checkpoint.rstrip('/')}#{batch_id}"
 
 
+def board_changes(boards: DataFrame, known: DataFrame) -> DataFrame:
+    """The boards of new or lesser units than the ``known`` ones of their key, with the latter as ``old_units``."""
+    new = board_ops.least_board_per_key(boards)
+    old = board_ops.least_board_per_key(known).withColumnRenamed("units", "old_units")
+    same = [new[k].eqNullSafe(old[k]) for k in board_ops.BOARD_KEY]
+    return new.join(old, same, "left").where("old_units is null or units < old_units").select(new["match_id"], new["placement"], "old_units", "units")
+
+
 def _apply_board_changes(store: TableStore, checkpoint: str):
-    def apply(changes: DataFrame, batch_id: int) -> None:
+    def apply(boards: DataFrame, batch_id: int) -> None:
         def step(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-            typed = changes.select(
-                "match_id",
-                "placement",
-                _lists_to_units(F.col("old_units_json")).alias("old_units"),
-                _lists_to_units(F.col("new_units_json")).alias("units"),
-            )
+            typed = materialize(board_changes(boards, tables["board_changes"]), "board-changes")
             added = board_ops.explode_units(typed.select("match_id", "placement", "units")).select(
                 "character", "rarity", "tier", F.col("placement").cast("bigint").alias("p"), F.lit(1).alias("c")
             )
@@ -146,11 +137,7 @@ def _apply_board_changes(store: TableStore, checkpoint: str):
             stats = merge_unit_stats(tables["stats"], delta).where(F.col("n") > 0)
             return {"board_changes": typed.select("match_id", "placement", "units"), "stats": stats}
 
-        changes.persist()
-        try:
-            store.apply(_batch_key(checkpoint, batch_id), step)
-        finally:
-            changes.unpersist()
+        store.apply(_batch_key(checkpoint, batch_id), step)
 
     return apply
 
@@ -163,17 +150,8 @@ def start_board_updates(typed: DataFrame, out: str, checkpoint: str, available_n
             F.inline(F.transform("doc.participants", lambda p: F.struct(p["placement"].alias("placement"), p["units"].alias("units")))),
         )
     )
-    changes = boards.groupBy("match_id", "placement").applyInPandasWithState(
-        state_functions.least_board,
-        "match_id string, placement int, old_units_json string, new_units_json string",
-        "units_json string",
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
     store = board_store(typed.sparkSession, out)
-    writer = changes.writeStream.option("checkpointLocation", checkpoint).outputMode("update").foreachBatch(
-        _apply_board_changes(store, checkpoint)
-    )
+    writer = boards.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_apply_board_changes(store, checkpoint))
     return _trigger(writer, available_now).start()
 
 

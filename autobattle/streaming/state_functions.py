@@ -7,45 +7,11 @@ a key's own state, never a whole table.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
 
 
-def _units_key(units) -> list[tuple]:
-    """A units list as Python tuples; list order equals Spark's array order
-    (element-wise by character_id code points, rarity, tier; prefix first)."""
-    return [(u["character_id"], u["rarity"], u["tier"]) for u in units]
-
-
-def least_board(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep the least units list of a board key; emit (old, new) when it changes.
-
-    Output rows: match_id, placement, old_units_json (NULL the first time),
-    new_units_json.
-    """
-    best = None
-    for pdf in frames:
-        for units in pdf["units"]:
-            cand = _units_key(units)
-            if best is None or cand < best:
-                best = cand
-    old = json.loads(state.get[0]) if state.exists else None
-    if best is None or (old is not None and [tuple(u) for u in old] <= best):
-        return
-    new_json = json.dumps(best)
-    state.update((new_json,))
-    yield pd.DataFrame(
-        {
-            "match_id": [key[0]],
-            "placement": [key[1]],
-            "old_units_json": [None if old is None else json.dumps(old)],
-            "new_units_json": [new_json],
-        }
-    )
-
-
 def first_landing(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Emit a document key's earliest landing when the key is first seen.
 
