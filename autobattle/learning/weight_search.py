@@ -2,26 +2,26 @@
 
 The effective weight of a matched statistic is ``rarity_weight[r] *
 tier_weight[t]`` (the rarity weight and rarity factor only ever appear as a
-product).  Each past board's matched rows are first reduced to
-``(board, rarity, tier) -> (sum of averages, count)``.
-
-A board's prediction is ``num / den`` with ``num = sum_k rw[k] * A_k`` and
-``den = sum_k rw[k] * B_k``, where ``A_k`` and ``B_k`` are the board's
-tier-weighted sums over matched rows of rarity ``k`` (and likewise per tier).
-Changing one weight from ``v`` to ``v'`` therefore moves ``num`` by
-``(v' - v) * A_k`` and ``den`` by ``(v' - v) * B_k``.  A search step makes one
-pass that computes these per-board partial sums, then scores every
-single-weight move from them: the candidates are exploded inside each task
-and their errors combined per candidate before a tiny shuffle.  The greedy
-search keeps the best move until none lowers the error.
+product).  Each past board's matched rows are first reduced to one row with the
+sum of averages and the count per rarity and tier.
+
+A board's prediction is ``sum(w * sum_avg) / sum(w * count)`` over its rarities
+and tiers.  A search step reads these rows once and scores every move of a
+single weight as it goes: only the error and the number of predictable boards
+per move leave a task.  The greedy search keeps the best move until none lowers
+the error.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from autobattle.functions.weights import DEFAULT_WEIGHTS, lookup
+from autobattle.functions.weights import DEFAULT_WEIGHTS
 from autobattle.operators.prediction import board_slots
 from autobattle.session import materialize
 
@@ -43,18 +43,11 @@ def matched_sums(boards: DataFrame, stats: DataFrame) -> DataFrame:
     )
 
 
-def _board_partials(sums: DataFrame, rarity_w: list[float], tier_w: list[float]) -> DataFrame:
-    rw = lookup(tuple(rarity_w), F.col("rarity"))
-    tw = lookup(tuple(tier_w), F.col("tier"))
-    s, c = F.col("sum_avg"), F.col("cnt").cast("double")
-    aggs = [F.sum(rw * tw * s).alias("num"), F.sum(rw * tw * c).alias("den")]
-    for k in range(RARITIES):
-        aggs += [F.sum(F.when(F.col("rarity") == k, tw * s)).alias(f"a_r{k}"),
-                 F.sum(F.when(F.col("rarity") == k, tw * c)).alias(f"b_r{k}")]
-    for j in range(TIERS):
-        aggs += [F.sum(F.when(F.col("tier") == j, rw * s)).alias(f"a_t{j}"),
-                 F.sum(F.when(F.col("tier") == j, rw * c)).alias(f"b_t{j}")]
-    return sums.groupBy("match_id", "placement").agg(*aggs)
+def board_rows(sums: DataFrame) -> DataFrame:
+    """One row per board: its placement and, for each rarity and tier that has a weight, ``(at, sum_avg, cnt)``."""
+    weighed = sums.where(F.col("rarity").between(0, RARITIES - 1) & F.col("tier").between(0, TIERS - 1))
+    cell = F.struct((F.col("rarity") * TIERS + F.col("tier")).cast("int").alias("at"), "sum_avg", F.col("cnt").cast("double").alias("cnt"))
+    return weighed.groupBy("match_id", "placement").agg(F.collect_list(cell).alias("cells")).select("placement", "cells")
 
 
 def _moves(rarity_w: list[float], tier_w: list[float]) -> list[tuple[str, int, float]]:
@@ -66,24 +59,33 @@ def _moves(rarity_w: list[float], tier_w: list[float]) -> list[tuple[str, int, f
     return moves
 
 
-def _score_moves(partials: DataFrame, rarity_w, tier_w, moves) -> dict[int, tuple[float, int]]:
+def score_moves(boards: DataFrame, rarity_w, tier_w, moves) -> dict[int, tuple[float, int]]:
     """(mae, predictable boards) per move id; id -1 is the current weights."""
-    num0 = F.coalesce(F.col("num"), F.lit(0.0))
-    den0 = F.coalesce(F.col("den"), F.lit(0.0))
-    cands = [F.struct(F.lit(-1).alias("id"), num0.alias("n"), den0.alias("d"))]
-    for i, (kind, idx, new) in enumerate(moves):
-        old = (rarity_w if kind == "r" else tier_w)[idx]
-        a = F.coalesce(F.col(f"a_{kind}{idx}"), F.lit(0.0))
-        b = F.coalesce(F.col(f"b_{kind}{idx}"), F.lit(0.0))
-        delta = F.lit(float(new - old))
-        cands.append(F.struct(F.lit(i).alias("id"), (num0 + delta * a).alias("n"), (den0 + delta * b).alias("d")))
-    rows = partials.select("placement", F.explode(F.array(*cands)).alias("c"))
-    ok = F.col("c.d") != 0
-    err = F.abs(F.col("c.n") / F.col("c.d") - F.col("placement"))
-    scored = rows.groupBy(F.col("c.id").alias("id")).agg(
-        F.avg(F.when(ok, err)).alias("mae"), F.count(F.when(ok, 1)).alias("k")
-    )
-    return {r.id: (r.mae, r.k) for r in scored.collect()}
+    tried = []
+    for kind, idx, new in [*moves, ("r", 0, rarity_w[0])]:
+        changed = {"r": list(rarity_w), "t": list(tier_w)}
+        changed[kind][idx] = new
+        tried.append(np.outer(changed["r"], changed["t"]).reshape(-1))
+    weights = np.array(tried).T
+    ids = np.append(np.arange(len(moves)), -1)
+
+    def errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        error, known = np.zeros(len(ids)), np.zeros(len(ids), np.int64)
+        for batch in batches:
+            cells, n = batch["cells"].flatten(), batch.num_rows
+            place = np.repeat(np.arange(n), batch["cells"].value_lengths()), cells.field("at").to_numpy()
+            sums, counts = np.zeros((2, n, len(weights)))
+            sums[place], counts[place] = cells.field("sum_avg").to_numpy(), cells.field("cnt").to_numpy()
+            above, below = sums @ weights, counts @ weights
+            ok = below != 0
+            off = np.abs(above / np.where(ok, below, 1) - batch["placement"].to_numpy()[:, None])
+            error += np.where(ok, off, 0).sum(axis=0)
+            known += ok.sum(axis=0)
+        yield pa.record_batch([pa.array(ids), pa.array(error), pa.array(known)], names=["id", "error", "k"])
+
+    scored = boards.mapInArrow(errors, "id long, error double, k long").groupBy("id").agg(F.sum("error").alias("error"), F.sum("k").alias("k"))
+    found = {r.id: (r.error / r.k if r.k else None, r.k) for r in scored.collect()}
+    return {i: found.get(i, (None, 0)) for i in ids.tolist()}
 
 
 def tune_weights(boards: DataFrame, stats: DataFrame, least_gain: float = 1e-4) -> DataFrame:
@@ -97,14 +99,14 @@ def tune_weights(boards: DataFrame, stats: DataFrame, least_gain: float = 1e-4)
     weight: parameter, index, value_default, value_tuned, and the mean
     absolute error before and after.
     """
-    sums = materialize(matched_sums(boards, stats), "matched-sums")
+    scored = materialize(board_rows(matched_sums(boards, stats)), "matched-sums")
     d = DEFAULT_WEIGHTS
     default_r = [a * b for a, b in zip(d.rarity_weights, d.rarity_factors)]
     rarity, tier = list(default_r), list(d.tier_factors)
     base_mae = best_mae = base_k = None
     while True:
         moves = _moves(rarity, tier)
-        scores = _score_moves(_board_partials(sums, rarity, tier), rarity, tier, moves)
+        scores = score_moves(scored, rarity, tier, moves)
         if base_mae is None:
             base_mae, base_k = scores[-1]
             best_mae = base_mae
