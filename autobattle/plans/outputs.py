@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from autobattle.operators import boards as board_ops
@@ -31,8 +31,9 @@ class DefectiveInputError(ValueError):
 
 def latest_version_lines(versions: DataFrame, key: list[str]) -> DataFrame:
     """Lines of the latest ``crawled_at`` version per ``key``; double landings once."""
-    latest = versions.groupBy(*key).agg(F.max("crawled_at").alias("crawled_at"))
-    chosen = versions.join(latest, [*key, "crawled_at"], "left_semi")
+    # All steps go by ``key``, so the lines are moved once, and not again to be written by it.
+    latest = F.max("crawled_at").over(Window.partitionBy(*key))
+    chosen = versions.dropna(subset=key).withColumn("_latest", latest).where("crawled_at = _latest").drop("_latest")
     return chosen.dropDuplicates([*key, "line_no"])
 
 

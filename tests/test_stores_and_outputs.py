@@ -245,3 +245,9 @@ def test_a_batch_of_documents_stores_only_its_own_texts(spark):
     assert stores.merge_match_documents_into(spark, spark.createDataFrame(rows, schema), path).count() == 3
     assert spark.read.parquet(f"{path}/tables/texts").count() == 3
     assert "value" not in spark.read.parquet(f"{path}/tables/documents").columns
+
+
+def test_history_lines_are_moved_once_for_their_files(spark, capsys):
+    lines = spark.createDataFrame([("na1", 1, dt.datetime(2026, 1, 5), 1, "a")], "region string, position int, crawled_at timestamp, line_no int, value string")
+    outputs.latest_version_lines(lines, ["region", "position"]).repartition("region", "position").explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
