@@ -30,11 +30,14 @@ ROWS_PER_SHARE = 1_000_000
 
 
 class _Remembered(dict):
-    """Results of ``find`` by argument; those found first are kept, up to a limit."""
+    """Results of ``find`` by argument; those found first are kept, up to a limit.
 
-    def __init__(self, find):
-        super().__init__()
-        self.find = find
+    Subclasses hold all that ``find`` needs and nothing that leads back to them, so
+    that the memory is free as soon as the last user is gone.
+    """
+
+    def find(self, key):
+        raise NotImplementedError
 
     def __missing__(self, key):
         found = self.find(key)
@@ -43,31 +46,30 @@ class _Remembered(dict):
         return found
 
 
-class WordEncoder:
-    """Token ids of texts, as little-endian unsigned 32-bit bytes, word by word.
+class _Runs(_Remembered):
+    """Ids of runs of letters or punctuation, by the BPE model alone."""
 
-    For byte-level BPE tokenizers that lower the case, drop white space and take
-    runs of letters and of punctuation apart.  A word is encoded once and then
-    remembered.  Plain words go straight to the BPE model; all others, such as
-    those with digits or combining marks, go through the whole tokenizer.
-    """
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.model = self.tokenizer.model
+    def __init__(self, model):
+        super().__init__()
+        self.model = model
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in plain]
         self.letters = {b: 256 + i for i, b in enumerate(others)}  # how byte-level BPE writes unprintable bytes
-        self.words, self.runs = _Remembered(self._word), _Remembered(self._run)
 
-    def _run(self, run: str) -> bytes:
+    def find(self, run: str) -> bytes:
         if not run.isascii():
             run = run.encode().decode("latin-1").translate(self.letters)
         return pack("<%dI" % len(found := [t.id for t in self.model.tokenize(run)]), *found)
 
-    def _word(self, word: str) -> bytes:
+
+class _Words(_Remembered):
+    """Ids of words between spaces."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer, self.runs = tokenizer, _Runs(tokenizer.model)
+
+    def find(self, word: str) -> bytes:
         stem = word.rstrip(".,;:!?")
         if stem.isalpha():
             low = stem.lower()
@@ -79,6 +81,21 @@ class WordEncoder:
         found = self.tokenizer.encode(word, add_special_tokens=False).ids
         return pack("<%dI" % len(found), *found)
 
+
+class WordEncoder:
+    """Token ids of texts, as little-endian unsigned 32-bit bytes, word by word.
+
+    For byte-level BPE tokenizers that lower the case, drop white space and take
+    runs of letters and of punctuation apart.  A word is encoded once and then
+    remembered.  Plain words go straight to the BPE model; all others, such as
+    those with digits or combining marks, go through the whole tokenizer.
+    """
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        self.words = _Words(Tokenizer.from_str(definition))
+
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 

@@ -297,6 +297,9 @@ def remove_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id"
     cut = F.udf(_without, "string")
     spans = materialize(passages.groupBy(id_col).agg(F.collect_list(F.struct("first_word", "words")).alias("_passages")), "passages")
     touched = among(id_col, spans, ID_MARKS)
+    # Each of the two Python functions has a worker process of its own.  A merge join puts them
+    # into different tasks, so that no task needs the memory of two.
+    spans = spans.hint("merge")
     ids, texts = docs.columns, F.when(F.col("_passages").isNull(), F.col(text_col)).otherwise(cut(F.col(text_col), F.col("_passages")))
     changed = docs.where(touched).join(spans, id_col, "left").select(*(texts.alias(c) if c == text_col else F.col(c) for c in ids))
     return changed.union(docs.where(~touched))

@@ -1,8 +1,10 @@
 """Corpus operators on small rows, odd ones included, against plain restatements."""
 
 import datetime as dt
+import gc
 import os
 import random
+import weakref
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -116,6 +118,31 @@ def test_packing_fills_sequences_without_gaps(spark, docs):
         assert end <= 64
 
 
+def test_no_task_cuts_passages_with_two_python_workers(spark, docs):
+    passages = spark.createDataFrame([(0, 1, 2)], "doc_id long, first_word int, words int")
+    cut = repeated_passages.remove_passages(docs, passages)
+    plan = cut._jdf.queryExecution().sparkPlan().toString()
+    above, below = plan.index("BatchEvalPython"), plan.index("ArrowEvalPython")
+    assert above < plan.index("SortMergeJoin") < below
+    assert "Broadcast" not in plan
+    texts = {r.doc_id: r.text for r in cut.collect()}
+    words = made_up_text(1).split()
+    assert texts == {r.doc_id: r.text for r in docs.collect()} | {0: words[0] + "  " + " ".join(words[3:])}
+
+
+def test_the_memory_of_an_encoder_is_free_once_it_is_not_used():
+    with open(TOKENIZER, encoding="utf-8") as f:
+        encoder = packing.WordEncoder(f.read())
+    assert encoder.encode("some words, some more")
+    gc.disable()  # workers live on between tasks, and may not collect garbage for long
+    try:
+        words = weakref.ref(encoder.words)
+        del encoder
+        assert words() is None
+    finally:
+        gc.enable()
+
+
 def test_packing_plan_uses_every_piece_once():
     counts = {4096: 3, 4000: 5, 96: 2, 50: 3, 46: 3, 700: 1000, 1: 7}
     used = Counter()
