@@ -82,19 +82,18 @@ def top_units(spark: SparkSession, tables_dir: str, k: int = 10, min_n: int = 30
 
 
 def unit_pick_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Share of boards of each game set that field each character."""
-    boards = landed_unique_boards(spark, tables_dir, carry=("set_number",))
-    set_boards = boards.groupBy("set_number").agg(F.count(F.lit(1)).alias("set_boards"))
-    fielded = boards.select(
-        "set_number",
-        "match_id",
-        "placement",
-        F.explode(F.array_distinct(F.transform("units", lambda u: character_name(u["character_id"])))).alias(
-            "character"
-        ),
-    )
-    per_char = fielded.groupBy("set_number", "character").agg(F.count(F.lit(1)).alias("boards"))
-    return per_char.join(set_boards, ["set_number"], "inner").select(
+    """Share of boards of each game set that field each character.
+
+    Boards are counted once, per character and, under a NULL character, per set:
+    every unit of a valid document has a name.  The counts are bounded by the
+    character vocabulary.
+    """
+    boards = landed_unique_boards(spark, tables_dir, carry=("set_number",)).where(F.col("set_number").isNotNull())
+    characters = F.array_distinct(F.transform("units", lambda u: character_name(u["character_id"])))
+    fielded = boards.select("set_number", F.explode(F.array_append(characters, F.lit(None))).alias("character"))
+    counts = fielded.groupBy("set_number", "character").agg(F.count(F.lit(1)).alias("boards"))
+    of_set = F.max(F.when(F.col("character").isNull(), F.col("boards"))).over(Window.partitionBy("set_number"))
+    return counts.withColumn("set_boards", of_set).where(F.col("character").isNotNull()).select(
         "set_number",
         "character",
         "boards",

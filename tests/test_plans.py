@@ -32,6 +32,10 @@ def test_deduplication_combines_before_the_shuffle(spark, tiny_dir):
     assert "partial_min" in plan
 
 
+def test_pick_rates_read_the_unique_boards_once(spark, tiny_dir):
+    assert plan_text(boards.unit_pick_rate(spark, tiny_dir)).count("partial_min") == 1
+
+
 def test_scans_read_only_needed_columns(spark, tiny_dir):
     plan = plan_text(predictions.predict_from_histories(spark, tiny_dir))
     assert "ReadSchema: struct<value:string>" in plan or "struct<value:string>" in plan

@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 from collections import defaultdict
 from itertools import combinations
 
@@ -99,6 +100,18 @@ def test_pick_rate_and_pairs(spark, odd_dir, landed_boards):
         assert got_pairs[k][0] == len(ps) and got_pairs[k][1] == pytest.approx(sum(ps) / len(ps))
 
 
+def test_pick_rates_of_copies_and_unknown_sets(spark, tmp_path):
+    def match(match_id, set_number, *boards):  # made up for the test
+        players = [{"placement": i, "units": [{"character_id": c, "rarity": 1, "tier": 1} for c in b]} for i, b in enumerate(boards, 1)]
+        return (json.dumps({"metadata": {"match_id": match_id}, "info": {"set_number": set_number, "participants": players}}),)
+
+    rows = [match("a", 5, ["T_Ash", "T_Ash", "U_Ash"], ["T_Bo"], []), match("b", None, ["T_Ash"]), match("c", 6, ["T_Bo", "T_Ash"]), (None,), ("",)]
+    rows += [rows[0], match("a", 5, ["T_Ash", "T_Cy"]), match("c", None, ["T_Bo", "T_Ash"])]
+    spark.createDataFrame(rows, "value string").write.parquet(str(tmp_path / "match_documents.parquet"))
+    # Of two equal boards, one without a set counts.
+    assert {tuple(r) for r in boards.unit_pick_rate(spark, str(tmp_path)).collect()} == {(5, "Ash", 1, 2, 0.5), (5, "Bo", 1, 2, 0.5)}
+
+
 def test_top_units_and_top_four(spark, odd_dir, landed_boards):
     stats = defaultdict(list)
     for (mid, placement), b in landed_boards.items():
