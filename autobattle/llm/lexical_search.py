op13_lexical_search: split texts into words as bytes

Symptom: Lexical search spent 227 CPU seconds per GB of documents, 201 of them in Python workers.
Evidence: 106 of 117 task seconds went into counting words. Lower-casing with str.translate is slow for a text that is not all ASCII, and each found word was looked up twice after counting all of them.
Fix: The UTF-8 bytes are lower-cased and cut with one translation table, and known words are counted by their number in one step.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 350 -> 185 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 1958 -> 881 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 6.34 GB, longest task 41 -> 22 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 272 -> 208 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import heapq
 import math
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,9 +28,8 @@ from pyspark.sql import functions as F
 
 from autobattle.session import materialize
 
-# A word: letters and digits, and everything outside ASCII.
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+# A word: letters and digits, and everything outside ASCII.  Each byte of a UTF-8 text in lower case, or a space between words.
+LOWER_OR_SPACE = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() else ord(" ") for b in range(256))
 # Queries scored in one pass over the documents; their words are sent to every task.
 QUERY_BLOCK = 2048
 # Words of a query that may enter shared sets, the most shared first.  Others are added singly.
@@ -42,7 +40,9 @@ CELLS = 4_000_000
 
 def words_of(text: str | None) -> list[str]:
     """The words of a text; only A-Z are lower-cased."""
-    return WORD.findall(text.translate(LOWER)) if text else []
+    # Bytes are translated many times faster than the characters of a text that is not all ASCII.
+    spaced = (text or "").encode("utf-8", "surrogatepass").translate(LOWER_OR_SPACE).decode("utf-8", "surrogatepass")
+    return [word for word in spaced.split(" ") if word]
 
 
 @dataclass(frozen=True)
@@ -135,10 +135,11 @@ def _count_words(docs: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
             lengths, words, counts = [], [], []
             for text in batch["text"]:
                 found = words_of(text)
-                known = [(vocabulary[w], times) for w, times in Counter(found).items() if w in vocabulary]
+                known = Counter(map(vocabulary.get, found))
+                known.pop(None, None)
                 lengths.append(len(found))
-                words.append([w for w, _ in known])
-                counts.append([times for _, times in known])
+                words.append(list(known))
+                counts.append(list(known.values()))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n": lengths, "words": words, "counts": counts})
 
     return docs.mapInPandas(count, "doc_id long, n long, words array<int>, counts array<long>")

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -36,6 +37,14 @@ def test_words_lower_only_ascii():
     assert words_of(None) == words_of("") == words_of(" ,.\n") == []
 
 
+def test_words_are_runs_of_letters_digits_and_all_outside_ascii():
+    rng = random.Random(5)
+    letters = [*map(chr, range(128)), *"\x85\xa0İßΣ\u2003\u2028\ud800\U0001f600"]
+    text = "".join(rng.choices(letters, k=20_000))
+    lowered = "".join(c.lower() if c.isascii() else c for c in text)
+    assert words_of(text) == re.findall(r"(?:[a-z0-9]|[^\x00-\x7f])+", lowered)
+
+
 def test_shared_sums_equal_plain_ones_with_fewer_additions():
     rng = random.Random(2)
     queries = [set(rng.sample(range(30), 12)) for _ in range(40)] + [set(range(12)), set(range(12)), {29}]
