@@ -28,6 +28,7 @@ BANDS = 24
 BAND_ROWS = 5
 SIMILARITY = 0.8
 TEXTS_AT_ONCE = 200
+DARTS_AT_ONCE = 4096
 MARKS = 2**24
 
 
@@ -54,15 +55,22 @@ def dart_signatures(regions: np.ndarray, offsets: np.ndarray, coordinates: int,
         hits = []
         turn = 0
         while len(region):
-            turn += 1
-            dart = mix(region + np.uint64(turn * 0xD1342543DE82EF95 % 2**64))
-            time = time - np.log1p((dart >> np.uint64(11)) * -(2.0**-53))
-            live = time <= until[whose]
-            region, whose, part, time, dart = region[live], whose[live], part[live], time[live], dart[live]
+            # A region of a small set gets hundreds of darts: the fewer regions are left, the more turns are taken at once.
+            turns = np.arange(turn + 1, turn + 1 + max(1, DARTS_AT_ONCE // len(region)), dtype=np.uint64)[:, None]
+            turn += len(turns)
+            darts = mix(region + turns * np.uint64(0xD1342543DE82EF95))
+            times = np.log1p((darts >> np.uint64(11)) * -(2.0**-53))
+            times[0] = time - times[0]
+            np.subtract.accumulate(times, out=times)
+            live = times <= until[whose]
+            hit = np.flatnonzero(live)
+            dart, thrower = darts.ravel()[hit], hit % len(region)
             spot = mix(dart ^ np.uint64(0xA0761D6478BD642F))
-            slot = whose * coordinates + (spot % np.uint64(coordinates)).astype(np.int64)
-            under = (spot >> np.uint64(40)) * 2.0**-24 < part
-            hits.append((slot[under], time[under], dart[under]))
+            slot = whose[thrower] * coordinates + (spot % np.uint64(coordinates)).astype(np.int64)
+            under = (spot >> np.uint64(40)) * 2.0**-24 < part[thrower]
+            hits.append((slot[under], times.ravel()[hit][under], dart[under]))
+            on = np.flatnonzero(live[-1])
+            region, whose, part, time = region[on], whose[on], part[on], times[-1][on]
         slot, time, dart = (np.concatenate(x) for x in zip(*hits))
         np.minimum.at(earliest, slot, time)
         first = time == earliest[slot]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from autobattle.llm import fingerprints, licenses, linking, mixing, near_duplicates, packing, quality, repeated_passages, revisits, topk, url_filter
 from autobattle.llm.marks import among
+from autobattle.llm.words import mix
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 # The extra columns have names that the operators use themselves.
@@ -76,6 +77,25 @@ def test_dart_signatures_agree_as_often_as_sets_overlap():
     assert abs((found[0] == found[1]).mean() - 0.6) < 0.05
 
 
+def test_dart_signatures_keep_the_earliest_dart_of_each_coordinate(monkeypatch):
+    rng = np.random.default_rng(6)
+    sizes, coordinates = [1, 0, 3, 200, 1, 6000], 24
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    regions = rng.integers(0, 2**63, offsets[-1]).astype(np.uint64)
+    calls = []
+    monkeypatch.setattr(near_duplicates, "mix", lambda values: calls.append(len(values)) or mix(values))
+    found = near_duplicates.dart_signatures(regions, offsets, coordinates)
+    assert len(calls) < 100  # the single regions alone get hundreds of darts
+    for size, start, signature in zip(sizes, offsets, found):
+        earliest = {}
+        for region in regions[start : start + size]:
+            darts = mix(region + np.arange(1, 4000 // size + 20, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
+            spots = mix(darts ^ np.uint64(0xA0761D6478BD642F)) % np.uint64(coordinates)
+            for time, dart, spot in zip(np.cumsum(-np.log1p((darts >> np.uint64(11)) * -(2.0**-53))), darts, spots):
+                earliest[int(spot)] = min(earliest.get(int(spot), (np.inf, 0)), (time, dart))
+        assert list(signature) == ([earliest[i][1] for i in range(coordinates)] if size else [0] * coordinates)
+
+
 def test_repeated_passages_are_left_once(spark, docs):
     passages = repeated_passages.repeated_passages(docs)
     pairs = {(r.doc_id, r.kept_id) for r in passages.collect()}
